@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.text import java_double_text, parse_double, parse_long
+from eventide.functions.text import java_double_text, java_trim, parse_double, parse_long, trimmed_double
 
 # Reasons recorded with quarantined records.
 REASON_NULL = "null value"
@@ -48,15 +48,38 @@ def parse(text: Column) -> Column:
     )
 
 
-def with_reading(df, text_col: str, out: str = "_r"):
-    """Add the parsed struct of ``text_col`` as columns sensor_id, ts, temp, error."""
-    parsed = df.withColumn(out, parse(F.col(text_col)))
-    return parsed.select(
-        *[c for c in df.columns],
-        F.col(f"{out}.sensor_id").alias("sensor_id"),
-        F.col(f"{out}.ts").alias("ts"),
-        F.col(f"{out}.temp").alias("temp"),
-        F.col(f"{out}.error").alias("error"),
+def with_reading(df, text_col: str):
+    """Add sensor_id, ts, temp and error parsed from ``text_col`` (see ``parse``).
+
+    The same rules as ``parse``, written as three projections so that each
+    piece is computed once per row: Spark keeps a projection apart when merging
+    it would repeat an expensive expression.
+    """
+    keep = list(df.columns)
+    parts = df.select(*keep, F.split(F.col(text_col), ",", 4).alias("_parts"))
+    fields = parts.select(
+        *keep,
+        F.col(text_col).isNull().alias("_null"),
+        F.size("_parts").alias("_n"),
+        F.get("_parts", 0).alias("_id"),
+        parse_long(F.get("_parts", 1)).alias("_ts"),
+        java_trim(F.get("_parts", 2)).alias("_tt"),
+    )
+    typed = fields.select(*keep, "_null", "_n", "_id", "_ts", trimmed_double(F.col("_tt")).alias("_temp"))
+    error = (
+        F.when(F.col("_null"), F.lit(REASON_NULL))
+        .when(F.col("_n") < 3, F.lit(REASON_FIELDS))
+        .when(F.col("_ts").isNull(), F.lit(REASON_TS))
+        .when(F.col("_temp").isNull(), F.lit(REASON_TEMP))
+    )
+    with_error = typed.select(*keep, "_id", "_ts", "_temp", error.alias("error"))
+    ok = F.col("error").isNull()
+    return with_error.select(
+        *keep,
+        F.when(ok, F.col("_id")).alias("sensor_id"),
+        F.when(ok, F.col("_ts")).alias("ts"),
+        F.when(ok, F.col("_temp")).alias("temp"),
+        "error",
     )
 
 

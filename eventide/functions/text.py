@@ -69,19 +69,15 @@ def parse_double(text: Column) -> Column:
     """Double.parseDouble after Java trimming; null when the text is no number.
 
     The text is trimmed of code points <= U+0020, then must be a decimal literal
-    or NaN / Infinity with an optional sign.
+    or NaN / Infinity with an optional sign. Spark's cast reads every text the
+    pattern admits (signed NaN and Infinity included) the way Java does.
     """
-    t = java_trim(text)
-    unsigned = F.regexp_replace(t, r"^[+-]", "")
-    negative = t.startswith("-")
-    special = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(negative, F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
-    return F.when(~t.rlike(DOUBLE_PATTERN), F.lit(None).cast("double")).when(
-        unsigned.isin("NaN", "Infinity"), special
-    ).otherwise(t.try_cast("double"))
+    return trimmed_double(java_trim(text))
+
+
+def trimmed_double(t: Column) -> Column:
+    """``parse_double`` for text that is already trimmed."""
+    return F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
 
 
 def parse_unicode_int(text: Column) -> Column:

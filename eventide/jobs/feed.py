@@ -19,7 +19,7 @@ from eventide.operators.export import as_messages
 from eventide.operators.routing import key_by as key_rows
 from eventide.plans.ordering import BUCKET, order_buckets, rows_per_bucket_setting
 from eventide.sources.feed import (ARRIVAL, POSITION, decoded, distinct_records, of_topics,
-                                   read_table, valid_readings)
+                                   only_valid, read_table, readings_with_errors, valid_readings)
 
 LIVE = "sensor"
 SENSOR_KEY = ["sensor_id"]
@@ -36,19 +36,37 @@ def live_readings(spark: SparkSession, folder: str) -> DataFrame:
     return valid_readings(of_topics(_feed(spark, folder), [LIVE]))
 
 
+def live_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """All live records with parsed fields and ``error``, copies not yet removed."""
+    return readings_with_errors(of_topics(_feed(spark, folder), [LIVE]))
+
+
+def distinct_live_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid live readings; the validity filter runs after de-duplication."""
+    return only_valid(distinct_records(live_parsed(spark, folder)))
+
+
+def _live_size(spark, folder) -> DataFrame:
+    """Raw live records: their count sizes the buckets without parsing anything."""
+    return of_topics(_feed(spark, folder), [LIVE]).select("offset")
+
+
 def _keyed(spark, folder, keys=SENSOR_KEY, lead="timestamp"):
     """Distinct live readings bucketed on ``lead`` and clustered by key and bucket."""
-    return rolling.keyed_frame(live_readings(spark, folder), keys, lead,
-                               rows_per_bucket_setting(spark), dedupe=POSITION)
+    return rolling.keyed_frame(live_parsed(spark, folder), keys, lead,
+                               rows_per_bucket_setting(spark), dedupe=POSITION,
+                               size_of=_live_size(spark, folder))
 
 
 def _global(spark, folder, records=None):
     """Distinct records bucketed on arrival time for whole-stream order."""
-    recs = live_readings(spark, folder) if records is None else records
-    bucketed, n = order_buckets(recs, "timestamp", rows_per_bucket_setting(spark))
-    if n > 1:
-        return distinct_records(bucketed, cluster=[BUCKET]), n
-    return distinct_records(bucketed), n
+    recs = live_parsed(spark, folder) if records is None else records
+    bucketed, n = order_buckets(recs, "timestamp", rows_per_bucket_setting(spark),
+                                size_of=_live_size(spark, folder))
+    out = distinct_records(bucketed, cluster=[BUCKET] if n > 1 else None)
+    if "error" in out.columns:
+        out = only_valid(out)
+    return out, n
 
 
 # ---------------------------------------------------------------- ingest
@@ -60,9 +78,8 @@ def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     Output: topic, partition, offset, sensor_id, ts, temp, arrival. Records
     that do not parse are left out (see ``eventide.sources.feed.quarantined_readings``).
     """
-    recs = valid_readings(_feed(spark, folder))
-    return distinct_records(recs).select(*POSITION, "sensor_id", "ts", "temp",
-                                         F.col("timestamp").alias("arrival"))
+    recs = only_valid(distinct_records(readings_with_errors(_feed(spark, folder))))
+    return recs.select(*POSITION, "sensor_id", "ts", "temp", F.col("timestamp").alias("arrival"))
 
 
 def value_tail(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +202,7 @@ def sliding_count_window(spark: SparkSession, folder: str, size: int = 5, slide:
 
 def readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct live readings brought together by sensor, otherwise unchanged."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     return key_rows(recs, "sensor_id").select(*READING, "timestamp")
 
 
@@ -194,7 +211,7 @@ def readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid live reading as its record text line."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     return recs.select("partition", "offset",
                        reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")).alias("line"))
 
@@ -258,7 +275,7 @@ def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Window counts when the slowest expected partition holds the watermark."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     expected = of_topics(read_table(spark, folder, "feed_partitions"), [LIVE])
     flagged, _ = et.partition_lateness(recs, expected, "partition", ARRIVAL, "ts", SIZE_S, DELAY_S,
                                        rows_per_bucket_setting(spark))
@@ -271,14 +288,14 @@ def partition_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time progress per topic partition and who holds each topic back."""
-    recs = distinct_records(valid_readings(_feed(spark, folder)))
+    recs = only_valid(distinct_records(readings_with_errors(_feed(spark, folder))))
     parts = read_table(spark, folder, "feed_partitions")
     return et.partition_progress(recs, parts, "ts", DELAY_S)
 
 
 def session_window(spark: SparkSession, folder: str, gap_s: int = 60) -> DataFrame:
     """Per sensor, event-time sessions split by gaps of more than ``gap_s``."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     return windows.session_counts(recs, SENSOR_KEY, "ts", gap_s)
 
 
@@ -313,12 +330,12 @@ def sliding_window_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_window_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading once per 10 s arrival window (every 2 s) that holds it."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     rows = windows.window_rows(recs, "timestamp", "10 seconds", "2 seconds")
     return rows.select(*READING, "window_start", "window_end")
 
 
 def tumbling_offset_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """All sensors, 10 s arrival windows shifted by 2 s: ids in order, last reading."""
-    recs = distinct_records(live_readings(spark, folder))
+    recs = distinct_live_readings(spark, folder)
     return windows.tumbling_ordered_reduce(recs, "timestamp", 10, 2, ARRIVAL, "sensor_id")

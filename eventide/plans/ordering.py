@@ -79,16 +79,17 @@ def _numeric_order(df: DataFrame, col: str) -> Column:
 
 
 def order_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  out: str = BUCKET) -> tuple[DataFrame, int]:
+                  out: str = BUCKET, size_of: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Add ``out``: the index of ``col``'s value among equal-count ranges.
 
     Rows with equal ``col`` always share a bucket, and buckets rise with
     ``col``, so each bucket is a contiguous stretch of any order that starts
     with ``col``. The split points are literals in the plan, so the assignment
     is the same however often the plan runs. Returns the frame and the number
-    of buckets.
+    of buckets. ``size_of``, when given, is a cheaper frame whose row count
+    stands in for ``df``'s (say, the raw table before parsing).
     """
-    n = df.count()
+    n = (df if size_of is None else size_of).count()
     k = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if k == 1:
         return df.withColumn(out, F.lit(0)), 1
@@ -160,8 +161,11 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     """
     if BUCKET not in df.columns:
         df = df.withColumn(BUCKET, F.lit(0))
-    part = list(keys) + [BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order)
+    # With one bucket the window is partitioned by the keys alone, so it reuses
+    # a partitioning on the keys made upstream; with no keys it is one ordered
+    # partition of at most one bucket's rows.
+    part = list(keys) + [BUCKET] if n_buckets > 1 else list(keys)
+    w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 

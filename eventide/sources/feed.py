@@ -85,11 +85,21 @@ def parsed_readings(records: DataFrame) -> DataFrame:
     return with_reading(decoded(records, "_text"), "_text")
 
 
+def readings_with_errors(records: DataFrame,
+                         columns: list[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+    """Every record with position, arrival, the parsed fields and ``error``."""
+    return parsed_readings(records).select(*columns, "sensor_id", "ts", "temp", "error")
+
+
+def only_valid(parsed: DataFrame) -> DataFrame:
+    """Keep rows whose ``error`` is null and drop the column."""
+    return parsed.filter(F.col("error").isNull()).drop("error")
+
+
 def valid_readings(records: DataFrame,
                    columns: list[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """The records that parse as readings, with position and arrival columns."""
-    parsed = parsed_readings(records).filter(F.col("error").isNull())
-    return parsed.select(*columns, "sensor_id", "ts", "temp")
+    return only_valid(readings_with_errors(records, columns))
 
 
 def quarantined_readings(records: DataFrame) -> DataFrame:

@@ -159,7 +159,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
     leading order column (a literal 0 when ``n_buckets`` is 1). Rows are
     ordered by ``order`` within each key; ``order`` must be unique per key.
     """
-    if BUCKET not in df.columns:
+    added = BUCKET not in df.columns
+    if added:
         df = df.withColumn(BUCKET, F.lit(0))
     # With one bucket the window is partitioned by the keys alone, so it reuses
     # a partitioning on the keys made upstream; with no keys it is one ordered
@@ -176,7 +177,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
         for m in measures:
             if m.kind == "max_by":
                 out = out.withColumn(m.name, F.col(f"{m.name}.val"))
-        return out.drop("_rn")
+        return out.drop("_rn", *([BUCKET] if added else []))
 
     # Several buckets: each bucket's last row carries the bucket's totals.
     extra = []

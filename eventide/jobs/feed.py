@@ -19,7 +19,8 @@ from eventide.operators.export import as_messages
 from eventide.operators.routing import key_by as key_rows
 from eventide.plans.ordering import BUCKET, order_buckets, rows_per_bucket_setting
 from eventide.sources.feed import (ARRIVAL, POSITION, decoded, distinct_records, of_topics,
-                                   only_valid, read_table, readings_with_errors, valid_readings)
+                                   only_valid, quarantined_readings, read_table, readings_with_errors,
+                                   valid_readings)
 
 LIVE = "sensor"
 SENSOR_KEY = ["sensor_id"]
@@ -82,6 +83,15 @@ def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select(*POSITION, "sensor_id", "ts", "temp", F.col("timestamp").alias("arrival"))
 
 
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of both topics that fail the reading parse: position, raw text, reason.
+
+    Together with ``feed_readings`` it covers every distinct record once.
+    """
+    recs = distinct_records(_feed(spark, folder).select(*POSITION, "timestamp", "value"))
+    return quarantined_readings(recs).select(*POSITION, "raw", "reason")
+
+
 def value_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Each live record's value as text: partition, offset, value (null stays null)."""
     recs = distinct_records(of_topics(_feed(spark, folder), [LIVE]).select(*POSITION, "value"))

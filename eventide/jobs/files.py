@@ -23,6 +23,32 @@ READING_COLS = ["sensor_id", "ts", "temp"]
 SELECTIONS = {"red&black": ["red", "black"], "red&blue": ["red", "blue"],
               "black": ["black"], "red": ["red"]}
 
+# The characters Java's trim() removes (U+0000..U+0020), as a SQL expression.
+_SQL_TRIM_CHARS = "||".join(f"chr({c})" for c in range(0x21))
+
+# The valid readings of sensor_files, written in SQL (DuckDB dialect) as an
+# independent statement of the reading parse.
+FILE_READINGS_SQL = rf"""
+WITH parts AS (
+  SELECT file_name, line_no, string_split(value, ',') AS p FROM sensor_files
+), fields AS (
+  SELECT file_name, line_no, p[1] AS sensor_id, p[2] AS ts_text,
+         trim(p[3], {_SQL_TRIM_CHARS}) AS temp_text
+  FROM parts WHERE len(p) >= 3
+)
+SELECT file_name, line_no, sensor_id, TRY_CAST(ts_text AS BIGINT) AS ts,
+       CASE WHEN regexp_full_match(temp_text, '[+-]?NaN') THEN 'NaN'::DOUBLE
+            WHEN temp_text IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE
+            WHEN temp_text = '-Infinity' THEN '-Infinity'::DOUBLE
+            ELSE TRY_CAST(temp_text AS DOUBLE) END AS temp
+FROM fields
+WHERE regexp_full_match(ts_text, '[+-]?[0-9]+') AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+  AND regexp_full_match(temp_text, '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')
+"""
+
+# Every file line labelled as printed by the replay job, in SQL (DuckDB dialect).
+REPLAY_LINES_SQL = "SELECT file_name, line_no, 'source> ' || value AS out FROM sensor_files"
+
 
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lines of the sensor files."""

@@ -14,6 +14,18 @@ from eventide.sources.feed import read_table
 
 LINE_ORDER = ["received_at", "conn_id", "line_no"]
 
+# Word totals over socket_lines in SQL (DuckDB dialect): an empty line is one
+# empty token, a line of only spaces none, otherwise split on single spaces
+# after dropping trailing spaces.
+WORD_TOTALS_SQL = r"""
+WITH toks AS (
+  SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS words
+  FROM socket_lines
+)
+SELECT word, count(*) AS count FROM (SELECT unnest(words) AS word FROM toks) GROUP BY word
+"""
+
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -314,24 +314,24 @@ def session_window(spark: SparkSession, folder: str, gap_s: int = 60) -> DataFra
 
 def tumbling_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and 20 s arrival window: largest ts and largest temp."""
-    return windows.window_max(live_readings(spark, folder), SENSOR_KEY, "timestamp", "20 seconds")
+    return windows.window_max(live_parsed(spark, folder), SENSOR_KEY, "timestamp", "20 seconds")
 
 
 def sliding_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, 20 s arrival windows every 10 s: largest ts and temp."""
-    return windows.window_max(live_readings(spark, folder), SENSOR_KEY, "timestamp",
+    return windows.window_max(live_parsed(spark, folder), SENSOR_KEY, "timestamp",
                               "20 seconds", "10 seconds")
 
 
 def sliding_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, 20 s arrival windows every 2 s: maxima seeded with zero."""
-    return windows.window_max(live_readings(spark, folder), SENSOR_KEY, "timestamp",
+    return windows.window_max(live_parsed(spark, folder), SENSOR_KEY, "timestamp",
                               "20 seconds", "2 seconds", zero_seeded=True)
 
 
 def sliding_window_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, 10 s arrival windows every 2 s: labelled zero-seeded maxima."""
-    agg = windows.window_max(live_readings(spark, folder), SENSOR_KEY, "timestamp",
+    agg = windows.window_max(live_parsed(spark, folder), SENSOR_KEY, "timestamp",
                              "10 seconds", "2 seconds", zero_seeded=True)
     label = F.concat(F.col("sensor_id"), F.lit("#("), F.col("sensor_id"), F.lit(")"))
     return agg.select("sensor_id", "window_start", label.alias("label"), "ts", "temp",

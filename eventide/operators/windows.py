@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.text import java_order_key
+from eventide.functions.text import is_positive_zero
 
 
 def window_rows(records: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
@@ -22,8 +22,24 @@ def window_rows(records: DataFrame, time_col: str, size: str, slide: str | None
             .drop("_w"))
 
 
-def _max_java(col: str):
-    return F.max(java_order_key(F.col(col))).getField("v")
+def _duration_us(text: str) -> int:
+    amount, unit = text.split()
+    scale = {"second": 1_000_000, "seconds": 1_000_000, "minute": 60_000_000, "minutes": 60_000_000,
+             "hour": 3_600_000_000, "hours": 3_600_000_000}[unit]
+    return int(amount) * scale
+
+
+def java_max(col: str):
+    """(aggregates, finisher) for a maximum in Java double order.
+
+    Two primitive aggregates (the maximum and whether a +0.0 was seen) are
+    cheaper than a maximum over a struct; the finisher turns a zero maximum
+    into +0.0 when one was seen. NaN is already the largest value in Spark.
+    """
+    aggs = [F.max(col).alias(f"_mx_{col}"),
+            F.max(is_positive_zero(F.col(col)).cast("int")).alias(f"_pz_{col}")]
+    mx, pz = F.col(f"_mx_{col}"), F.col(f"_pz_{col}")
+    return aggs, F.when((mx == 0.0) & (pz == 1), F.lit(0.0)).otherwise(mx)
 
 
 def window_max(records: DataFrame, keys: list[str], time_col: str, size: str,
@@ -34,16 +50,38 @@ def window_max(records: DataFrame, keys: list[str], time_col: str, size: str,
     ``zero_seeded`` both maxima start from zero, so a window of negative
     readings gives 0 and 0.0. Max is idempotent, so duplicate rows do not need
     removing first, and the aggregate is computed partially before the shuffle.
+    Rows with a null ``ts`` (records that did not parse) are ignored. When the size is a multiple of the slide, window starts are computed as
+    epoch microseconds (one long per pane a record falls in), which groups on a
+    long rather than a window struct.
     """
-    win = F.window(time_col, size, slide or size)
-    agg = records.groupBy(*keys, win.alias("_w")).agg(
-        F.max("ts").alias("ts"), _max_java("temp").alias("temp"))
+    size_us, slide_us = _duration_us(size), _duration_us(slide or size)
+    aggs, temp_max = java_max("temp")
+    if size_us % slide_us == 0:
+        t = F.unix_micros(F.col(time_col))
+        last = t - F.pmod(t, F.lit(slide_us))
+        panes = size_us // slide_us
+        if panes == 1:
+            expanded = records.select(*keys, "ts", "temp", last.alias("_ws"))
+        else:
+            steps = F.sequence(last - F.lit((panes - 1) * slide_us), last, F.lit(slide_us))
+            expanded = records.select(*keys, "ts", "temp", F.explode(steps).alias("_ws"))
+        agg = expanded.groupBy(*keys, "_ws").agg(F.max("ts").alias("ts"), *aggs)
+        agg = agg.select(*keys, F.timestamp_micros("_ws").alias("window_start"),
+                         F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+                         "ts", temp_max.alias("temp"))
+    else:
+        win = F.window(time_col, size, slide or size)
+        agg = records.groupBy(*keys, win.alias("_w")).agg(F.max("ts").alias("ts"), *aggs)
+        agg = agg.select(*keys, F.col("_w.start").alias("window_start"),
+                         F.col("_w.end").alias("window_end"), "ts", temp_max.alias("temp"))
+    # Records that did not parse have null fields; their groups are dropped
+    # here, after the aggregate, where the filter cannot be pushed into the parse.
+    agg = agg.filter(F.col("ts").isNotNull())
     if zero_seeded:
         agg = agg.withColumn("ts", F.greatest(F.col("ts"), F.lit(0).cast("bigint")))
         agg = agg.withColumn("temp", F.when(F.isnan("temp") | (F.col("temp") > 0), F.col("temp"))
                              .otherwise(F.lit(0.0)))
-    return agg.select(*keys, F.col("_w.start").alias("window_start"),
-                      F.col("_w.end").alias("window_end"), "ts", "temp")
+    return agg
 
 
 def tumbling_ordered_reduce(records: DataFrame, time_col: str, size_s: int, offset_s: int,

@@ -211,3 +211,34 @@ def resumable_count(records: DataFrame, out: str, checkpoint: str,
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def replay_folder(spark: SparkSession, watch: str, out: str, checkpoint: str,
+                  label: str = "source") -> StreamingQuery:
+    """Read a folder of text files once as a bounded stream and write every line labelled.
+
+    The available-now trigger processes the files present at start, then stops.
+    """
+    from eventide.sources.sinks import stream_text
+
+    lines = text_folder_stream(spark, watch)
+    return stream_text(lines, F.col("value"), out, checkpoint, label, available_now=True)
+
+
+def publish_jump_alerts(records: DataFrame, servers: str, topic: str, checkpoint: str,
+                        threshold: float = 10.0) -> StreamingQuery:
+    """Detect temperature jumps on a record stream and publish them as record text.
+
+    Each sensor's last temperature is kept in the query's state store, so a
+    restart from ``checkpoint`` gives the same alerts as an unbroken run.
+    """
+    from eventide.functions.readings import reading_text
+    from eventide.operators.export import as_messages
+    from eventide.sources.sinks import stream_kafka
+    from eventide.streaming.keyed_state import keyed_running_stream
+
+    readings = readings_with_errors(records).filter(F.col("error").isNull()).drop("error")
+    alerts = keyed_running_stream(readings, "jump", ["timestamp", "partition", "offset"],
+                                  threshold=threshold)
+    text = alerts.withColumn("_text", reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")))
+    return stream_kafka(as_messages(text, "_text"), servers, topic, checkpoint)

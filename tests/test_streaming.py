@@ -46,3 +46,41 @@ def test_keyed_stream_matches_batch(spark):
         want = [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in want]
         got = [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in got]
         assert got == want, kind
+
+
+def test_replay_and_folder_ingest_once(spark):
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    watch = os.path.join(root, "in", "gw-1")
+    os.makedirs(watch)
+    # Made-up sensor files: a header, a byte-order mark, a carriage return and a cut line.
+    with open(os.path.join(watch, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("﻿sensor_1,1,2.5\nid,ts,temp\nsensor_2,3,4.0\r\nsensor_3,5\n")
+    with open(os.path.join(watch, "b (1).csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("sensor_1,7,8.0\n\n")
+    q = jobs.replay_folder(spark, os.path.join(root, "in"), os.path.join(root, "replay"), os.path.join(root, "ck1"))
+    q.awaitTermination()
+    import glob
+
+    lines = []
+    for part in glob.glob(os.path.join(root, "replay", "part-*")):
+        with open(part, encoding="utf-8", newline="") as fh:
+            lines += fh.read().split("\n")[:-1]
+    lines.sort()
+    assert lines == sorted(["source> ﻿sensor_1,1,2.5", "source> id,ts,temp", "source> sensor_2,3,4.0\r",
+                            "source> sensor_3,5", "source> sensor_1,7,8.0", "source> "])
+    out, bad, ck = (os.path.join(root, p) for p in ("readings", "bad", "ck2"))
+    for _ in range(2):
+        jobs.folder_ingest(spark, os.path.join(root, "in"), out, bad, ck).awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.sensor_id, r.ts, r.temp) for r in spark.read.parquet(out).collect())
+    assert got == [("gw-1/a.csv", 1, "﻿sensor_1", 1, 2.5), ("gw-1/a.csv", 3, "sensor_2", 3, 4.0),
+                   ("gw-1/b (1).csv", 1, "sensor_1", 7, 8.0)]
+    assert spark.read.parquet(bad).count() == 3
+
+
+def test_collection_source_numbers_rows(spark):
+    from eventide.sources.sinks import from_rows
+
+    df = from_rows(spark, [("sensor_1", 1547718199, 35.8)], "sensor_id string, ts long, temp double")
+    assert [tuple(r) for r in df.collect()] == [(1, "sensor_1", 1547718199, 35.8)]

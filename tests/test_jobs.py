@@ -142,3 +142,96 @@ def test_user_function_jobs(spark, small):
     folded = user_functions.window_fold(spark, small).count()
     windows = user_functions._windowed(spark, small).select("sensor_id", "window_start").distinct().count()
     assert folded == windows
+
+
+def micros(d):
+    return int(d.replace(tzinfo=UTC).timestamp() * 1_000_000) if d.tzinfo is None else int(d.timestamp() * 1_000_000)
+
+
+def test_arrival_windows_and_sessions(spark, folder):
+    rs = brute.live_readings(folder)
+    win = {}
+    for r in rs:
+        t = micros(r["timestamp"])
+        s = t - ((t - 2_000_000) % 10_000_000)
+        w = win.setdefault(s, ["", None, None])
+        w[0] += r["sensor_id"]
+        w[1], w[2] = r["ts"], r["temp"]
+    got = {(micros(r.window_start), r.ids, r.ts, norm(r.temp)) for r in feed.tumbling_offset_reduce(spark, folder).collect()}
+    assert got == {(s, v[0], v[1], norm(v[2])) for s, v in win.items()}
+    exp = set()
+    for r in rs:
+        t = micros(r["timestamp"])
+        for k in range(5):
+            exp.add((r["partition"], r["offset"], t - t % 2_000_000 - k * 2_000_000))
+    got = {(r.partition, r.offset, micros(r.window_start)) for r in feed.sliding_window_rows(spark, folder).collect()}
+    assert got == exp
+    by = collections.defaultdict(list)
+    for r in rs:
+        by[r["sensor_id"]].append(r["ts"])
+    exp = set()
+    for sid, ts in by.items():
+        ts.sort()
+        start = prev = ts[0]
+        c = 1
+        for t in ts[1:]:
+            if t - prev <= 60:
+                c += 1
+            else:
+                exp.add((sid, E(start), E(prev + 60), c))
+                start, c = t, 1
+            prev = t
+        exp.add((sid, E(start), E(prev + 60), c))
+    got = {(r.sensor_id, r.session_start, r.session_end, r["count"]) for r in feed.session_window(spark, folder).collect()}
+    assert got == exp
+
+
+def test_partition_report(spark, folder):
+    seen, recs = set(), []
+    for r in brute.load(folder, "sensor_feed"):
+        k = (r["topic"], r["partition"], r["offset"])
+        if k not in seen:
+            seen.add(k)
+            p = brute.parse(brute.decode(r["value"]))
+            if p:
+                recs.append((r["topic"], r["partition"], p[1]))
+    parts = {(r["topic"], r["partition"]) for r in brute.load(folder, "feed_partitions")}
+    tops = collections.defaultdict(list)
+    for t, p, ts in recs:
+        tops[(t, p)].append(ts)
+    exp = set()
+    for t, p in parts:
+        m = max(tops[(t, p)]) if tops[(t, p)] else None
+        mine = [q for q in parts if q[0] == t]
+        twm = min(max(tops[q]) - 10 for q in mine) if all(tops[q] for q in mine) else None
+        exp.add((t, p, len(tops[(t, p)]), None if m is None else E(m), None if twm is None else E(twm),
+                 m is None or m - 10 == twm))
+    got = {(r.topic, r.partition, r.records, r.max_event_time, r.topic_watermark, r.holding)
+           for r in feed.partition_watermark_report(spark, folder).collect()}
+    assert got == exp
+
+
+def test_rolling_fan_out(spark, folder, buckets):
+    lines = sorted(brute.load(folder, "sensor_files"), key=lambda ln: (ln["modified_at"], ln["file_name"], ln["line_no"]))
+    state, exp = {}, set()
+    for ln in lines:
+        p = brute.parse(ln["value"])
+        if not p:
+            continue
+        sid, ts, temp = p
+        s = state.get(sid)
+        if s is None:
+            s = state[sid] = dict(sum=0.0, max=temp, first=ts, best=(sid, ts, temp))
+        else:
+            if brute.java_gt(temp, s["max"]):
+                s["max"] = temp
+            if brute.java_gt(temp, s["best"][2]):
+                s["best"] = (sid, ts, temp)
+        s["sum"] += temp
+        k = (ln["file_name"], ln["line_no"])
+        exp.add(("sum",) + k + (sid, s["first"], norm(s["sum"])))
+        exp.add(("max",) + k + (sid, s["first"], norm(s["max"])))
+        exp.add(("maxBy",) + k + (s["best"][0], s["best"][1], norm(s["best"][2])))
+    got = {(r.branch, r.file_name, r.line_no, r.sensor_id, r.ts, norm(r.temp))
+           for r in files.rolling_fan_out(spark, folder).collect()}
+    assert got == exp

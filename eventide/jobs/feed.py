@@ -305,8 +305,8 @@ def partition_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_window(spark: SparkSession, folder: str, gap_s: int = 60) -> DataFrame:
     """Per sensor, event-time sessions split by gaps of more than ``gap_s``."""
-    recs = distinct_live_readings(spark, folder)
-    return windows.session_counts(recs, SENSOR_KEY, "ts", gap_s)
+    framed, n = _keyed(spark, folder, lead="ts")
+    return windows.session_counts(framed, SENSOR_KEY, ["ts", "partition", "offset"], "ts", gap_s, n)
 
 
 # --------------------------------------------------------------- arrival-time windows

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import is_positive_zero
+from eventide.plans.ordering import Measure, running
 
 
 def window_rows(records: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
@@ -103,15 +104,35 @@ def tumbling_ordered_reduce(records: DataFrame, time_col: str, size_s: int, offs
         F.col("_last.ts").alias("ts"), F.col("_last.temp").alias("temp"))
 
 
-def session_counts(records: DataFrame, keys: list[str], ts: str = "ts", gap_s: int = 60) -> DataFrame:
+def session_counts(records: DataFrame, keys: list[str], order: list[str], ts: str = "ts",
+                   gap_s: int = 60, n_buckets: int = 1) -> DataFrame:
     """Per key, sessions of records whose consecutive times differ by at most ``gap_s``.
 
     One row per session: its first time as ``session_start``, its last time
-    plus the gap as ``session_end``, and its record count. Spark's session
-    window merges records whose gap equals ``gap_s`` exactly.
+    plus the gap as ``session_end``, and its record count. A gap of exactly
+    ``gap_s`` still joins. ``order`` must start with ``ts`` and be unique per
+    key (ties broken by position).
+
+    Built as gaps and islands: a record opens a session when it is more than
+    the gap after the key's previous record; every record then carries the
+    time its session opened (a running maximum), and sessions are counted with
+    a partial aggregate. With ``_bucket`` on ``ts`` a hot key's sessions are
+    found bucket by bucket with carries, not in one task.
     """
-    t = F.timestamp_seconds(F.col(ts))
-    sess = F.session_window(t, f"{gap_s} seconds")
-    agg = records.groupBy(*keys, sess.alias("_s")).agg(F.count(F.lit(1)).alias("count"))
+    prev = running(records, keys, order, [Measure("_prev_ts", "prev", F.col(ts))], n_buckets)
+    opens = F.col("_prev_ts").isNull() | (F.col(ts) - F.col("_prev_ts") > F.lit(gap_s))
+    marked = prev.withColumn("_open", F.when(opens, F.col(ts)))
+    started = running(marked, keys, order, [Measure("_start", "max", F.col("_open"))], n_buckets)
+    agg = started.groupBy(*keys, "_start").agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("count"))
+    return agg.select(*keys, F.timestamp_seconds("_start").alias("session_start"),
+                      F.timestamp_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"), "count")
+
+
+def session_counts_stream(readings: DataFrame, keys: list[str], time_col: str = "event_time",
+                          gap: str = "60 seconds", delay: str = "10 seconds") -> DataFrame:
+    """The streaming form: Spark's session window under a watermark, in append mode."""
+    sess = F.session_window(time_col, gap)
+    agg = readings.withWatermark(time_col, delay).groupBy(*keys, sess.alias("_s")) \
+        .agg(F.count(F.lit(1)).alias("count"))
     return agg.select(*keys, F.col("_s.start").alias("session_start"),
                       F.col("_s.end").alias("session_end"), "count")

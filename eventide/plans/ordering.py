@@ -78,26 +78,36 @@ def _numeric_order(df: DataFrame, col: str) -> Column:
     return c.cast("double")
 
 
+MAX_BUCKETS = 100_000
+SAMPLES_PER_BUCKET = 20
+
+
 def order_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                   out: str = BUCKET, size_of: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """Add ``out``: the index of ``col``'s value among equal-count ranges.
+    """Add ``out``: the index of ``col``'s value among ranges of about equal row counts.
 
     Rows with equal ``col`` always share a bucket, and buckets rise with
     ``col``, so each bucket is a contiguous stretch of any order that starts
-    with ``col``. The split points are literals in the plan, so the assignment
-    is the same however often the plan runs. Returns the frame and the number
-    of buckets. ``size_of``, when given, is a cheaper frame whose row count
-    stands in for ``df``'s (say, the raw table before parsing).
+    with ``col``. Split points come from a seeded sample of about
+    ``SAMPLES_PER_BUCKET`` values per bucket (as Spark's range partitioner
+    samples), brought to the driver once and applied as literals, so the
+    assignment is the same however often the plan runs. The bucket count is
+    capped at ``MAX_BUCKETS``, which bounds the sample; beyond that buckets
+    grow. ``size_of``, when given, is a cheaper frame whose row count stands in
+    for ``df``'s (say, the raw table before parsing). Returns the frame and the
+    number of buckets.
     """
     n = (df if size_of is None else size_of).count()
-    k = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    k = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if k == 1:
         return df.withColumn(out, F.lit(0)), 1
-    probe = df.select(_numeric_order(df, col).alias("_ord"))
-    probs = [i / k for i in range(1, k)]
-    cuts = sorted({b for b in probe.approxQuantile("_ord", probs, 1.0 / (4 * k)) if b is not None})
-    if not cuts:
+    fraction = min(1.0, SAMPLES_PER_BUCKET * k / max(1, n))
+    probe = df.select(_numeric_order(df, col).alias("_ord")).sample(False, fraction, seed=20240304)
+    values = sorted(r[0] for r in probe.collect() if r[0] is not None)
+    if not values:
         return df.withColumn(out, F.lit(0)), 1
+    cuts = sorted({values[min(len(values) - 1, (i * len(values)) // k)] for i in range(1, k)})
+    cuts = [c for c in cuts if c > values[0]] or cuts
     # Bucket = number of cut points at or below the value, found by binary
     # search in the JVM.
     from pyspark.ml.feature import Bucketizer

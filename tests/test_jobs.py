@@ -148,7 +148,7 @@ def micros(d):
     return int(d.replace(tzinfo=UTC).timestamp() * 1_000_000) if d.tzinfo is None else int(d.timestamp() * 1_000_000)
 
 
-def test_arrival_windows_and_sessions(spark, folder):
+def test_arrival_windows_and_sessions(spark, folder, buckets):
     rs = brute.live_readings(folder)
     win = {}
     for r in rs:

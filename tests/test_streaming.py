@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import rolling
 from eventide.streaming.keyed_state import keyed_running_stream
-from frames import ARRIVAL, FX3, readings
+from frames import ARRIVAL, FX1, FX3, readings
 
 
 def run_stream(spark, frame, kind, chunks, restart_after=None):
@@ -84,3 +84,31 @@ def test_collection_source_numbers_rows(spark):
 
     df = from_rows(spark, [("sensor_1", 1547718199, 35.8)], "sensor_id string, ts long, temp double")
     assert [tuple(r) for r in df.collect()] == [(1, "sensor_1", 1547718199, 35.8)]
+
+
+def test_resumable_count_continues_after_restart(spark):
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src, out, ck = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    frame = readings(spark, FX3 * 3, partitions=2).withColumn("topic", F.lit("sensor"))
+    ordered = frame.orderBy(*ARRIVAL).collect()
+    for i in range(0, len(ordered), 10):
+        spark.createDataFrame(ordered[i:i + 10], frame.schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.resumable_count(stream, out, ck, available_now=True).awaitTermination()
+    got = sorted((r.offset, r["count"]) for r in spark.read.parquet(out).collect())
+    assert got == [(r.offset, i + 1) for i, r in enumerate(ordered)]
+
+
+def test_merge_readings_is_idempotent(spark):
+    from eventide.streaming.jobs import merge_readings
+
+    table = os.path.join(tempfile.mkdtemp(prefix="eventide-test-"), "readings")
+    rows = readings(spark, FX1).withColumn("topic", F.lit("sensor")) \
+        .select("topic", "partition", "offset", "sensor_id", "ts", "temp")
+    assert merge_readings(spark, rows, table) == 14
+    assert merge_readings(spark, rows.union(rows), table) == 0
+    more = rows.withColumn("offset", F.col("offset") + 100)
+    assert merge_readings(spark, more.union(rows), table) == 14
+    assert spark.read.parquet(table).count() == 28

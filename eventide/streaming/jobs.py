@@ -18,6 +18,7 @@ from eventide.functions.readings import with_reading
 from eventide.operators import words
 from eventide.operators.count_windows import global_sequence
 from eventide.sources.feed import POSITION, readings_with_errors
+from eventide.sources.files import lines_of
 
 
 # ---------------------------------------------------------------- sources
@@ -39,23 +40,7 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     files = reader.load(folder).select(
         F.col("value"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"))
-    root = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.expr("try_url_decode(path)"), r"^(file:)?/*" + _escape(root.lstrip("/")), "")
-    # split keeps a final empty piece after the last "\n"; it is no line.
-    lines = F.split(F.col("value"), "\n", -1)
-    exploded = files.select(rel.alias("file_name"), "modified_at",
-                            F.posexplode(lines).alias("_i", "value"),
-                            F.size(lines).alias("_n"))
-    kept = exploded.filter((F.col("_i") < F.col("_n") - 1) | (F.col("value") != ""))
-    return kept.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"),
-                       "value", "modified_at")
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch)
-    return "".join(out)
+    return lines_of(files, folder).select("file_name", "line_no", "value", "modified_at")
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -89,7 +74,11 @@ def window_counts_stream(readings: DataFrame, time_col: str = "event_time", size
     that have closed are dropped by the engine.
     """
     win = F.window(time_col, size)
-    return (readings.withWatermark(time_col, delay).groupBy(win.alias("w"))
+    watermarked = readings.withWatermark(time_col, delay)
+    if set(POSITION) <= set(readings.columns):
+        # Redelivered copies share their event time, so they meet within the watermark.
+        watermarked = watermarked.dropDuplicatesWithinWatermark(POSITION)
+    return (watermarked.groupBy(win.alias("w"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
 
@@ -242,3 +231,28 @@ def publish_jump_alerts(records: DataFrame, servers: str, topic: str, checkpoint
                                   threshold=threshold)
     text = alerts.withColumn("_text", reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")))
     return stream_kafka(as_messages(text, "_text"), servers, topic, checkpoint)
+
+
+def running_word_count_stream(lines: DataFrame, order: list[str] = ("received_at", "conn_id", "line_no")
+                              ) -> DataFrame:
+    """Each token of a line stream with the count of its word so far (append mode).
+
+    Per-word counts live in the state store between micro-batches; within a
+    batch a word's tokens are numbered in line order.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    toks = words.tokens(lines, "value").select(*order, "pos", "word")
+    keys = list(order) + ["pos"]
+
+    def step(key, chunks, state):
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(keys, kind="stable")
+        seen = state.get[0] if state.exists else 0
+        counts = seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
+        state.update((int(counts[-1]),))
+        yield pdf.assign(count=counts)[["conn_id", "line_no", "pos", "word", "count"]]
+
+    return toks.groupBy("word").applyInPandasWithState(
+        step, "conn_id long, line_no long, pos int, word string, count long", "count long", "append",
+        GroupStateTimeout.NoTimeout)

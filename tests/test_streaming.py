@@ -112,3 +112,35 @@ def test_merge_readings_is_idempotent(spark):
     more = rows.withColumn("offset", F.col("offset") + 100)
     assert merge_readings(spark, more.union(rows), table) == 14
     assert spark.read.parquet(table).count() == 28
+
+
+def test_text_scan_and_running_word_stream(spark):
+    from eventide.operators import words
+    from eventide.sources.files import text_scan
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src = os.path.join(root, "lines")
+    os.makedirs(src)
+    texts = [["hello world", "hello  you ?"], ["", "   ", "you hello"], ["Hello world\r"]]
+    for i, lines in enumerate(texts):
+        with open(os.path.join(src, f"c{i}.txt"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(os.path.join(src, f"c{i}.txt"), (1_700_000_000 + i, 1_700_000_000 + i))
+    scanned = text_scan(spark, src)
+    assert sorted((r.file_name, r.line_no, r.value) for r in scanned.collect()) == sorted(
+        (f"c{i}.txt", j + 1, t) for i, lines in enumerate(texts) for j, t in enumerate(lines))
+    batch_lines = scanned.select(F.col("modified_at").alias("received_at"),
+                                 F.regexp_extract("file_name", r"c(\d)", 1).cast("long").alias("conn_id"),
+                                 "line_no", "value")
+    want = sorted(tuple(r) for r in words.running_word_count(
+        words.tokens(batch_lines), ["received_at", "conn_id", "line_no", "pos"])
+        .select("conn_id", "line_no", "pos", "word", "count").collect())
+    stream = jobs.text_folder_stream(spark, src, max_files_per_trigger=1).select(
+        F.col("modified_at").alias("received_at"),
+        F.regexp_extract("file_name", r"c(\d)", 1).cast("long").alias("conn_id"), "line_no", "value")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    jobs.running_word_count_stream(stream).writeStream.format("parquet").option("checkpointLocation", ck) \
+        .trigger(availableNow=True).start(out).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("conn_id", "line_no", "pos", "word", "count").collect())
+    assert got == want

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.readings import with_reading
 from eventide.operators import words
 from eventide.operators.count_windows import global_sequence
+from eventide.plans.ordering import join_small
 from eventide.sources.feed import POSITION, readings_with_errors
 from eventide.sources.files import lines_of
 
@@ -133,7 +134,7 @@ def merge_readings(spark: SparkSession, new_rows: DataFrame, table: str) -> int:
     if existing is not None:
         bounds = incoming.groupBy("topic", "partition").agg(
             F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-        near = existing.join(F.broadcast(bounds), ["topic", "partition"]) \
+        near = join_small(existing, bounds, ["topic", "partition"], "inner") \
             .filter(F.col("offset").between(F.col("_lo"), F.col("_hi"))).select(*POSITION)
         incoming = incoming.join(near, POSITION, "left_anti")
     incoming = incoming.persist()

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.plans.shipping import ship_package
+
 STATE_SCHEMA = ("count long, total double, top_key long, first_ts long, "
                 "best_sid string, best_ts long, best_temp double, last_temp double")
 
@@ -109,6 +111,7 @@ def keyed_running_stream(readings: DataFrame, kind: str, order: list[str],
         state.update(new)
         yield rows
 
+    ship_package(readings.sparkSession)
     cols = sorted({"partition", "offset", "sensor_id", "ts", "temp", key, *order})
     return readings.select(*cols).groupBy(key).applyInPandasWithState(
         step, OUTPUTS[kind], STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

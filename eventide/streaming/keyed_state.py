@@ -115,3 +115,31 @@ def keyed_running_stream(readings: DataFrame, kind: str, order: list[str],
     cols = sorted({"partition", "offset", "sensor_id", "ts", "temp", key, *order})
     return readings.select(*cols).groupBy(key).applyInPandasWithState(
         step, OUTPUTS[kind], STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def user_keyed_stream(records: DataFrame, key: str, order: list[str], step, out_schema: str) -> DataFrame:
+    """Run a user ``step(state, record) -> (state, outputs)`` per key on a stream.
+
+    The state is any picklable value, kept per key in the state store (so it
+    survives restarts through the checkpoint); ``None`` before the key's first
+    record. Within a micro-batch a key's records are fed in ``order``.
+    """
+    import pickle
+
+    ship_package(records.sparkSession)
+    from pyspark.sql.types import StructType
+
+    names = [f.name for f in StructType.fromDDL(out_schema).fields]
+
+    def run(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        value = pickle.loads(state.get[0]) if state.exists else None
+        out = []
+        for rec in pdf.to_dict("records"):
+            value, emitted = step(value, rec)
+            out.extend([e.get(n) for n in names] for e in emitted)
+        state.update((pickle.dumps(value),))
+        yield pd.DataFrame(out, columns=names)
+
+    return records.groupBy(key).applyInPandasWithState(
+        run, out_schema, "state binary", "append", GroupStateTimeout.NoTimeout)

@@ -144,3 +144,25 @@ def test_text_scan_and_running_word_stream(spark):
         .trigger(availableNow=True).start(out).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("conn_id", "line_no", "pos", "word", "count").collect())
     assert got == want
+
+
+def test_user_keyed_stream_matches_batch(spark):
+    from eventide.jobs.user_functions import jump_step
+    from eventide.streaming.keyed_state import user_keyed_stream
+
+    rows = [(f"s{i % 2}", t, v) for i, (_, t, v) in enumerate(FX3 * 3)]
+    frame = readings(spark, rows)
+    want = sorted(tuple(r) for r in rolling.jump_alerts(frame, ["sensor_id"], ARRIVAL)
+                  .select("partition", "offset", "sensor_id", "ts", "temp").collect())
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src, out, ck = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    ordered = frame.orderBy(*ARRIVAL).collect()
+    schema = "partition int, offset long, sensor_id string, ts long, temp double"
+    for i in range(0, len(ordered), 7):
+        spark.createDataFrame(ordered[i:i + 7], frame.schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        q = (user_keyed_stream(stream, "sensor_id", ARRIVAL, jump_step, schema).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("partition", "offset", "sensor_id", "ts", "temp").collect())
+    assert got == want and got

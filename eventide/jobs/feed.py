@@ -27,19 +27,20 @@ SENSOR_KEY = ["sensor_id"]
 READING = ["partition", "offset", "sensor_id", "ts", "temp"]
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
+def feed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed records, read with the session time zone set to UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_table(spark, folder, "sensor_feed")
 
 
 def live_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings of the live topic, copies not yet removed."""
-    return valid_readings(of_topics(_feed(spark, folder), [LIVE]))
+    return valid_readings(of_topics(feed_table(spark, folder), [LIVE]))
 
 
 def live_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """All live records with parsed fields and ``error``, copies not yet removed."""
-    return readings_with_errors(of_topics(_feed(spark, folder), [LIVE]))
+    return readings_with_errors(of_topics(feed_table(spark, folder), [LIVE]))
 
 
 def distinct_live_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +50,10 @@ def distinct_live_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _live_size(spark, folder) -> DataFrame:
     """Raw live records: their count sizes the buckets without parsing anything."""
-    return of_topics(_feed(spark, folder), [LIVE]).select("offset")
+    return of_topics(feed_table(spark, folder), [LIVE]).select("offset")
 
 
-def _keyed(spark, folder, keys=SENSOR_KEY, lead="timestamp"):
+def keyed_live_readings(spark, folder, keys=SENSOR_KEY, lead="timestamp"):
     """Distinct live readings bucketed on ``lead`` and clustered by key and bucket."""
     return rolling.keyed_frame(live_parsed(spark, folder), keys, lead,
                                rows_per_bucket_setting(spark), dedupe=POSITION,
@@ -79,7 +80,7 @@ def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     Output: topic, partition, offset, sensor_id, ts, temp, arrival. Records
     that do not parse are left out (see ``eventide.sources.feed.quarantined_readings``).
     """
-    recs = only_valid(distinct_records(readings_with_errors(_feed(spark, folder))))
+    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
     return recs.select(*POSITION, "sensor_id", "ts", "temp", F.col("timestamp").alias("arrival"))
 
 
@@ -88,18 +89,18 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
     Together with ``feed_readings`` it covers every distinct record once.
     """
-    recs = distinct_records(_feed(spark, folder).select(*POSITION, "timestamp", "value"))
+    recs = distinct_records(feed_table(spark, folder).select(*POSITION, "timestamp", "value"))
     return quarantined_readings(recs).select(*POSITION, "raw", "reason")
 
 
 def value_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Each live record's value as text: partition, offset, value (null stays null)."""
-    recs = distinct_records(of_topics(_feed(spark, folder), [LIVE]).select(*POSITION, "value"))
+    recs = distinct_records(of_topics(feed_table(spark, folder), [LIVE]).select(*POSITION, "value"))
     return decoded(recs, "text").select("partition", "offset", F.col("text").alias("value"))
 
 
 def _positioned(spark, folder) -> DataFrame:
-    recs = of_topics(_feed(spark, folder), [LIVE]).filter(F.col("value").isNotNull())
+    recs = of_topics(feed_table(spark, folder), [LIVE]).filter(F.col("value").isNotNull())
     recs = decoded(recs.select(*POSITION, "timestamp", "value"), "text").drop("value")
     return recs
 
@@ -148,7 +149,7 @@ def global_pairs_payload_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def resumable_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number every live message with a value 1, 2, 3 in arrival order."""
-    recs = of_topics(_feed(spark, folder), [LIVE]).filter(F.col("value").isNotNull()) \
+    recs = of_topics(feed_table(spark, folder), [LIVE]).filter(F.col("value").isNotNull()) \
         .select(*POSITION, "timestamp")
     recs, n = _global(spark, folder, recs)
     return cw.global_sequence(recs, ARRIVAL, "count", n).select("partition", "offset", "count")
@@ -159,7 +160,7 @@ def resumable_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def jump_alerts(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     """Readings that jump by more than ``threshold`` from the sensor's previous one."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     alerts = rolling.jump_alerts(framed, SENSOR_KEY, ARRIVAL, "temp", threshold, n)
     return alerts.select(*READING, reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")).alias("out"))
 
@@ -173,39 +174,39 @@ def jump_alerts_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, number each reading 1, 2, 3 in arrival order."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     return rolling.running_count(framed, SENSOR_KEY, ARRIVAL, "count", n) \
         .select("partition", "offset", "sensor_id", "count")
 
 
 def partition_running_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per source partition, a running count of valid readings in offset order."""
-    framed, n = _keyed(spark, folder, keys=["partition"], lead="offset")
+    framed, n = keyed_live_readings(spark, folder, keys=["partition"], lead="offset")
     return rolling.running_count(framed, ["partition"], ["offset"], "count", n) \
         .select("partition", "offset", "count")
 
 
 def rolling_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the running temperature sum, ts from the sensor's first reading."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     return rolling.rolling_sum(framed, SENSOR_KEY, ARRIVAL, n_buckets=n).select(*READING)
 
 
 def rolling_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the running maximum temperature, ts from the first reading."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     return rolling.rolling_max(framed, SENSOR_KEY, ARRIVAL, n_buckets=n).select(*READING)
 
 
 def rolling_max_by(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, the whole reading with the highest temperature so far."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     return rolling.rolling_max_by(framed, SENSOR_KEY, ARRIVAL, n_buckets=n).select(*READING)
 
 
 def sliding_count_window(spark: SparkSession, folder: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per sensor, every ``slide``-th reading, the count of the last ``size``."""
-    framed, n = _keyed(spark, folder)
+    framed, n = keyed_live_readings(spark, folder)
     fired = rolling.sliding_count_window(framed, SENSOR_KEY, ARRIVAL, size, slide, n)
     return fired.select("sensor_id", "n", "partition", "offset", "count")
 
@@ -298,14 +299,14 @@ def partition_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time progress per topic partition and who holds each topic back."""
-    recs = only_valid(distinct_records(readings_with_errors(_feed(spark, folder))))
+    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
     parts = read_table(spark, folder, "feed_partitions")
     return et.partition_progress(recs, parts, "ts", DELAY_S)
 
 
 def session_window(spark: SparkSession, folder: str, gap_s: int = 60) -> DataFrame:
     """Per sensor, event-time sessions split by gaps of more than ``gap_s``."""
-    framed, n = _keyed(spark, folder, lead="ts")
+    framed, n = keyed_live_readings(spark, folder, lead="ts")
     return windows.session_counts(framed, SENSOR_KEY, ["ts", "partition", "offset"], "ts", gap_s, n)
 
 

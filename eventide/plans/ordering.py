@@ -8,8 +8,8 @@ would, but as ordinary window functions.
 Two things keep them scalable:
 
 * **Buckets.** ``order_buckets`` cuts the leading order column into ranges of
-  roughly equal row counts, using approximate quantiles computed once and
-  applied as fixed split points. A bucket is a contiguous stretch of the order
+  roughly equal row counts, using split points taken once from a seeded sample
+  and applied as literals. A bucket is a contiguous stretch of the order
   for every key, so a window partitioned by ``(key, bucket)`` never holds more
   than one bucket's rows, however hot the key. With no key at all, the same
   buckets replace a window over the whole table.
@@ -232,9 +232,8 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str],
             finals[m.name] = F.coalesce(c, loc)
         elif m.kind == "prev":
             finals[m.name] = F.when(loc.isNull() & (F.col("_rn") == 1), c).otherwise(loc)
-    keep = [c for c in df.columns] + [m.name for m in measures]
-    return joined.select(*[finals.get(c, F.col(c)).alias(c) if c in finals else F.col(c)
-                           for c in keep])
+    keep = list(df.columns) + [m.name for m in measures]
+    return joined.select(*[finals[c].alias(c) if c in finals else F.col(c) for c in keep])
 
 
 def rows_per_bucket_setting(spark: SparkSession) -> int:

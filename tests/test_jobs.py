@@ -140,7 +140,7 @@ def test_user_function_jobs(spark, small):
     conv = user_functions.fahrenheit(spark, small).collect()
     assert all(r.temp_f == r.temp * 1.8 + 32.0 or (math.isnan(r.temp) and r.temp_f is None) for r in conv)
     folded = user_functions.window_fold(spark, small).count()
-    windows = user_functions._windowed(spark, small).select("sensor_id", "window_start").distinct().count()
+    windows = user_functions.windowed_readings(spark, small).select("sensor_id", "window_start").distinct().count()
     assert folded == windows
 
 

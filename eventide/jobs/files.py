@@ -46,6 +46,26 @@ WHERE regexp_full_match(ts_text, '[+-]?[0-9]+') AND TRY_CAST(ts_text AS BIGINT)
   AND regexp_full_match(temp_text, '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')
 """
 
+# The (sensor_id, temp) pair of every valid line, in SQL (DuckDB dialect).
+ID_TEMP_PAIRS_SQL = f"SELECT file_name, line_no, sensor_id, temp FROM ({FILE_READINGS_SQL}) AS r"
+
+# The four tag selections, in SQL (DuckDB dialect): sensor_1 is red and blue,
+# every other sensor black; a line appears once in each selection it matches.
+TAG_SELECTIONS_SQL = f"""
+WITH r AS ({FILE_READINGS_SQL})
+SELECT 'red&black' AS selection, file_name, line_no, sensor_id, ts, temp FROM r
+UNION ALL SELECT 'red&blue', file_name, line_no, sensor_id, ts, temp FROM r WHERE sensor_id = 'sensor_1'
+UNION ALL SELECT 'black', file_name, line_no, sensor_id, ts, temp FROM r WHERE sensor_id <> 'sensor_1'
+UNION ALL SELECT 'red', file_name, line_no, sensor_id, ts, temp FROM r WHERE sensor_id = 'sensor_1'
+"""
+
+# Black and red selections merged back into one stream: every valid line once.
+TAG_CONNECT_SQL = f"""
+WITH r AS ({FILE_READINGS_SQL})
+SELECT file_name, line_no, sensor_id, ts, temp FROM r WHERE sensor_id <> 'sensor_1'
+UNION ALL SELECT file_name, line_no, sensor_id, ts, temp FROM r WHERE sensor_id = 'sensor_1'
+"""
+
 # Every file line labelled as printed by the replay job, in SQL (DuckDB dialect).
 REPLAY_LINES_SQL = "SELECT file_name, line_no, 'source> ' || value AS out FROM sensor_files"
 

@@ -26,5 +26,11 @@ def test_jobs_equal_sql(spark, request, name):
     assert canon(got) == canon(duck(folder, files.FILE_READINGS_SQL, ["sensor_files"]))
     got = files.replay_lines(spark, folder).collect()
     assert canon(got) == canon(duck(folder, files.REPLAY_LINES_SQL, ["sensor_files"]))
+    got = files.id_temp_pairs(spark, folder).collect()
+    assert canon(got) == canon(duck(folder, files.ID_TEMP_PAIRS_SQL, ["sensor_files"]))
+    got = files.tag_selections(spark, folder).collect()
+    assert canon(got) == canon(duck(folder, files.TAG_SELECTIONS_SQL, ["sensor_files"]))
+    got = files.tag_connect(spark, folder).collect()
+    assert canon(got) == canon(duck(folder, files.TAG_CONNECT_SQL, ["sensor_files"]))
     got = text.word_totals(spark, folder).collect()
     assert canon(got) == canon(duck(folder, text.WORD_TOTALS_SQL, ["socket_lines"]))

@@ -257,3 +257,84 @@ def running_word_count_stream(lines: DataFrame, order: list[str] = ("received_at
     return toks.groupBy("word").applyInPandasWithState(
         step, "conn_id long, line_no long, pos int, word string, count long", "count long", "append",
         GroupStateTimeout.NoTimeout)
+
+
+def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
+                           order: list[str] = ("modified_at", "file_name", "line_no"),
+                           available_now: bool = False) -> StreamingQuery:
+    """Per-sensor running sum, max and max-by of a line stream, as three outputs.
+
+    Each micro-batch is computed once with the batch operators, starting from a
+    per-sensor carry (sum, max, first ts, best reading) saved by the previous
+    batch, and written to ``out/branch=<name>/batch=<id>``; the new carry goes to
+    ``out/_carry/batch=<id>``. A retried batch rewrites the same folders from the
+    same carry, so output is exactly once.
+    """
+    from eventide.functions.text import java_order_key
+    from eventide.operators.routing import fan_out
+    from eventide.plans.ordering import Measure, running
+
+    spark = lines.sparkSession
+    carry_dir = f"{out}/_carry"
+    order = list(order)
+    carry_schema = ("sensor_id string, c_sum double, c_max struct<v: double, pz: boolean>, c_first bigint, "
+                    "c_best struct<sensor_id: string, ts: bigint, temp: double>, "
+                    "c_best_key struct<v: double, pz: boolean>")
+
+    def previous_carry(batch_id: int) -> DataFrame:
+        try:
+            saved = spark.read.parquet(carry_dir)
+        except Exception:
+            return spark.createDataFrame([], carry_schema)
+        done = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if done is None:
+            return spark.createDataFrame([], carry_schema)
+        return saved.filter(F.col("batch") == done).drop("batch")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_reading(batch, "value").filter(F.col("error").isNull())
+        key = java_order_key(F.col("temp"))
+        ms = [Measure("_sum", "sum", F.col("temp")), Measure("_max", "max", key),
+              Measure("_first", "first", F.col("ts")),
+              Measure("_best", "max_by", F.struct("sensor_id", "ts", "temp"), by=key)]
+        local = running(parsed, ["sensor_id"], order, ms)
+        carry = previous_carry(batch_id)
+        rows = join_small(local, carry, "sensor_id", "left")
+        # On equal temperatures the carried (earlier) reading wins.
+        take_carry = F.col("c_best_key").isNotNull() & \
+            (F.col("c_best_key") >= java_order_key(F.col("_best.temp")))
+        rows = rows.select(
+            *order, "sensor_id",
+            F.when(F.col("c_sum").isNull(), F.col("_sum")).otherwise(F.col("c_sum") + F.col("_sum")).alias("sum"),
+            F.greatest(F.col("c_max"), F.col("_max")).alias("max"),
+            F.coalesce(F.col("c_first"), F.col("_first")).alias("first"),
+            F.when(take_carry, F.col("c_best")).otherwise(F.col("_best")).alias("best"),
+        ).persist()
+        try:
+            branches = {
+                "sum": lambda d: d.select("file_name", "line_no", "sensor_id", F.col("first").alias("ts"),
+                                          F.col("sum").alias("temp")),
+                "max": lambda d: d.select("file_name", "line_no", "sensor_id", F.col("first").alias("ts"),
+                                          F.col("max.v").alias("temp")),
+                "maxBy": lambda d: d.select("file_name", "line_no", F.col("best.sensor_id").alias("sensor_id"),
+                                            F.col("best.ts").alias("ts"), F.col("best.temp").alias("temp")),
+            }
+
+            def save(name: str, frame: DataFrame) -> None:
+                frame.write.mode("overwrite").parquet(f"{out}/branch={name}/batch={batch_id}")
+
+            fan_out(rows, branches, save)
+            # The new carry: each sensor's values after its last row of this batch.
+            last = rows.groupBy("sensor_id").agg(F.max(F.struct(
+                F.struct(*[F.col(c) for c in order]).alias("o"), "sum", "max", "first", "best")).alias("l"))
+            fresh = last.select("sensor_id", F.col("l.sum").alias("c_sum"), F.col("l.max").alias("c_max"),
+                                F.col("l.first").alias("c_first"), F.col("l.best").alias("c_best"),
+                                java_order_key(F.col("l.best.temp")).alias("c_best_key"))
+            kept = carry.join(fresh.select("sensor_id"), "sensor_id", "left_anti")
+            fresh.unionByName(kept).write.mode("overwrite").parquet(f"{carry_dir}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -166,3 +166,39 @@ def test_user_keyed_stream_matches_batch(spark):
         q.awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("partition", "offset", "sensor_id", "ts", "temp").collect())
     assert got == want and got
+
+
+def test_rolling_fan_out_stream_matches_batch(spark):
+    from eventide.operators import rolling as roll
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src = os.path.join(root, "in")
+    os.makedirs(src)
+    # Made-up sensor files; equal temperatures test the earliest-wins rule across batches.
+    temps = ["20.0", "35.5", "35.5", "-1.0", "40.0", "40.0", "12.0", "NaN", "3.0"]
+    for i in range(9):
+        with open(os.path.join(src, f"f{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"s{i % 2},{100 + i},{temps[i]}\nsensor_x,{200 + i},{temps[8 - i]}\n")
+        os.utime(os.path.join(src, f"f{i}.csv"), (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    for _ in range(2):
+        stream = jobs.text_folder_stream(spark, src, max_files_per_trigger=2)
+        jobs.rolling_fan_out_stream(stream, out, ck, available_now=True).awaitTermination()
+    got = {}
+    for branch in ("sum", "max", "maxBy"):
+        frame = spark.read.parquet(os.path.join(out, f"branch={branch}"))
+        got[branch] = sorted((r.file_name, r.line_no, r.sensor_id, r.ts, str(r.temp)) for r in frame.collect())
+    from eventide.sources.files import text_scan
+    from eventide.functions.readings import with_reading
+
+    lines = with_reading(text_scan(spark, src), "value").filter("error is null")
+    order = ["modified_at", "file_name", "line_no"]
+    want = {
+        "sum": roll.rolling_sum(lines, ["sensor_id"], order),
+        "max": roll.rolling_max(lines, ["sensor_id"], order),
+        "maxBy": roll.rolling_max_by(lines, ["sensor_id"], order),
+    }
+    for branch, frame in want.items():
+        rows = sorted((r.file_name, r.line_no, r.sensor_id, r.ts, str(r.temp)) for r in frame.collect())
+        assert len(rows) == 18 and got[branch] == rows, branch

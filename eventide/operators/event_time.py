@@ -28,17 +28,22 @@ def window_start(ts: str, size_s: int, offset_s: int = 0):
 
 
 def with_watermarks(records: DataFrame, order: list, ts: str = "ts", delay_s: int = 10,
-                    n_buckets: int = 1) -> DataFrame:
+                    n_buckets: int = 1, start_max: int | None = None) -> DataFrame:
     """Add ``wm_before`` and ``wm_after`` (epoch seconds, null before any record).
 
     ``wm_after`` is the watermark after the record (largest ``ts`` so far, this
     one included, minus ``delay_s``); ``wm_before`` the one left by the records
     before it. The maximum is taken across all keys, as a single watermark.
+    ``start_max`` is the largest ``ts`` seen before these records (the carry of
+    a stream that continues).
     """
     ms = [Measure("_mx_before", "max_before", F.col(ts)), Measure("_mx", "max", F.col(ts))]
     out = running(records, [], order, ms, n_buckets)
-    return (out.withColumn("wm_before", F.col("_mx_before") - F.lit(delay_s))
-               .withColumn("wm_after", F.col("_mx") - F.lit(delay_s))
+    before, after = F.col("_mx_before"), F.col("_mx")
+    if start_max is not None:
+        before, after = F.greatest(before, F.lit(start_max)), F.greatest(after, F.lit(start_max))
+    return (out.withColumn("wm_before", before - F.lit(delay_s))
+               .withColumn("wm_after", after - F.lit(delay_s))
                .drop("_mx_before", "_mx"))
 
 

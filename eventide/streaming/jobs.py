@@ -338,3 +338,54 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def late_split_stream(readings: DataFrame, out: str, checkpoint: str,
+                      order: list[str] = ("timestamp", "partition", "offset"), size_s: int = 5,
+                      delay_s: int = 10, available_now: bool = False) -> StreamingQuery:
+    """Route late readings of a stream to their own sink, beside the kept ones.
+
+    The watermark moves record by record as in the batch form, continuing from
+    the largest event time saved by the previous micro-batch. Each batch writes
+    ``out/kept/batch=<id>`` (with window starts), ``out/late/batch=<id>`` (with
+    the watermark they missed) and ``out/counts/batch=<id>`` (kept records per
+    window in that batch; a window's count is the sum over batches). Spark's
+    own watermark only counts the rows it drops, so this keeps them.
+    """
+    from eventide.operators import event_time as et
+
+    spark = readings.sparkSession
+    carry_dir = f"{out}/_carry"
+
+    def previous_max(batch_id: int):
+        try:
+            saved = spark.read.parquet(carry_dir)
+        except Exception:
+            return None
+        row = saved.filter(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).select("top").first()
+        return None if row is None else row[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        start = previous_max(batch_id)
+        recs = batch.dropDuplicates(POSITION) if set(POSITION) <= set(batch.columns) else batch
+        flagged = et.lateness(et.with_watermarks(recs, list(order), "ts", delay_s, 1, start), size_s).persist()
+        try:
+            cols = ["partition", "offset", "sensor_id", "ts", "temp"]
+            flagged.filter(~F.col("late")).select(*cols, F.timestamp_seconds("ws").alias("window_start")) \
+                .write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
+            flagged.filter(F.col("late")).select(*cols, F.timestamp_seconds("ws").alias("window_start"),
+                                                 F.timestamp_seconds("wm_before").alias("watermark")) \
+                .write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
+            flagged.filter(~F.col("late")).groupBy("ws").agg(F.count(F.lit(1)).alias("count")) \
+                .select(F.timestamp_seconds("ws").alias("window_start"), "count") \
+                .write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+            top = flagged.agg(F.max("ts")).first()[0]
+            top = top if start is None or (top is not None and top > start) else start
+            spark.createDataFrame([(batch_id, top)], "batch long, top long").drop("batch") \
+                .write.mode("overwrite").parquet(f"{carry_dir}/batch={batch_id}")
+        finally:
+            flagged.unpersist()
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -202,3 +202,24 @@ def test_rolling_fan_out_stream_matches_batch(spark):
     for branch, frame in want.items():
         rows = sorted((r.file_name, r.line_no, r.sensor_id, r.ts, str(r.temp)) for r in frame.collect())
         assert len(rows) == 18 and got[branch] == rows, branch
+
+
+def test_late_split_stream_matches_batch(spark):
+    from eventide.operators import event_time as et
+    from eventide.streaming import jobs
+    from frames import FX8
+
+    frame = readings(spark, FX8 * 3, partitions=2).withColumn("topic", F.lit("sensor"))
+    batch = et.lateness(et.with_watermarks(frame, ARRIVAL), 5)
+    want_late = sorted((r.partition, r.offset) for r in batch.filter("late").collect())
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src, out, ck = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    ordered = frame.orderBy(*ARRIVAL).collect()
+    for i in range(0, len(ordered), 5):
+        spark.createDataFrame(ordered[i:i + 5], frame.schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        jobs.late_split_stream(stream, out, ck, available_now=True).awaitTermination()
+    late = sorted((r.partition, r.offset) for r in spark.read.parquet(os.path.join(out, "late")).collect())
+    kept = spark.read.parquet(os.path.join(out, "kept")).count()
+    assert late == want_late and late
+    assert kept + len(late) == len(ordered)

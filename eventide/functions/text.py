@@ -43,7 +43,7 @@ def _decimal_digit_tables() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _decimal_digit_tables()
+DIGITS_FROM, DIGITS_TO = _decimal_digit_tables()
 
 
 def utf8_text(binary: Column) -> Column:
@@ -85,7 +85,7 @@ def parse_unicode_int(text: Column) -> Column:
 
     No trimming: the whole text must match. Values outside the int range are null.
     """
-    ascii_digits = F.translate(text, _DIGITS_FROM, _DIGITS_TO)
+    ascii_digits = F.translate(text, DIGITS_FROM, DIGITS_TO)
     return F.when(text.rlike(UNICODE_INT_PATTERN), ascii_digits.try_cast("int"))
 
 

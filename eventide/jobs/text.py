@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.functions.text import DIGITS_FROM, DIGITS_TO
 from eventide.operators import ingest, words
 from eventide.operators.rolling import keyed_frame
 from eventide.plans.ordering import rows_per_bucket_setting
@@ -26,6 +27,15 @@ WITH toks AS (
 SELECT word, count(*) AS count FROM (SELECT unnest(words) AS word FROM toks) GROUP BY word
 """
 
+# Valid 32-bit integer lines in SQL (DuckDB dialect): the whole text is a sign
+# and decimal digits of any script, which are mapped to ASCII before the cast.
+INTEGERS_SQL = f"""
+SELECT conn_id, line_no, TRY_CAST(translate(value, '{DIGITS_FROM}', '{DIGITS_TO}') AS INTEGER) AS number
+FROM integer_lines
+WHERE regexp_full_match(value, '[+-]?\\p{{Nd}}+')
+  AND TRY_CAST(translate(value, '{DIGITS_FROM}', '{DIGITS_TO}') AS INTEGER) IS NOT NULL
+"""
+
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -98,6 +98,24 @@ def test_event_time_jobs(spark, folder):
         sorted((E(ws), c, cl) for ws, (c, cl) in pw.items())
 
 
+def test_feed_ingest_and_quarantine(spark, folder):
+    seen, good, bad = set(), set(), set()
+    for r in brute.load(folder, "sensor_feed"):
+        k = (r["topic"], r["partition"], r["offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        p = brute.parse(brute.decode(r["value"]))
+        if p:
+            good.add(k + (p[0], p[1], norm(p[2]), norm(r["timestamp"])))
+        else:
+            bad.add(k)
+    got = set(rows(feed.feed_readings(spark, folder), "topic", "partition", "offset", "sensor_id", "ts", "temp",
+                   "arrival"))
+    assert got == good
+    assert set(rows(feed.feed_quarantine(spark, folder), "topic", "partition", "offset")) == bad
+
+
 def test_feed_tails(spark, folder):
     recs = brute.live_records(folder)
     assert rows(feed.value_tail(spark, folder), "partition", "offset", "value") == \

@@ -32,5 +32,7 @@ def test_jobs_equal_sql(spark, request, name):
     assert canon(got) == canon(duck(folder, files.TAG_SELECTIONS_SQL, ["sensor_files"]))
     got = files.tag_connect(spark, folder).collect()
     assert canon(got) == canon(duck(folder, files.TAG_CONNECT_SQL, ["sensor_files"]))
+    got = text.integers(spark, folder).collect()
+    assert canon(got) == canon(duck(folder, text.INTEGERS_SQL, ["integer_lines"]))
     got = text.word_totals(spark, folder).collect()
     assert canon(got) == canon(duck(folder, text.WORD_TOTALS_SQL, ["socket_lines"]))

@@ -121,7 +121,9 @@ def keyed_count_window(spark: SparkSession, folder: str) -> DataFrame:
     """
     recs = distinct_records(_positioned(spark, folder))
     f0, f1 = cw.envelope_pieces(cw.envelope_text(F.col("partition"), F.col("offset"), F.col("text")))
-    return recs.select("partition", "offset", F.concat(f0, f1, F.lit("|||")).alias("out"))
+    pieces = recs.select("partition", "offset", "timestamp", f0.alias("f0"), f1.alias("f1"))
+    windows_ = cw.tumbling_count_windows(pieces, ["f0"], ARRIVAL, F.concat("f0", "f1"), size=1)
+    return windows_.select("partition", "offset", "out")
 
 
 def _sequenced_envelopes(spark, folder) -> DataFrame:

@@ -389,3 +389,14 @@ def late_split_stream(readings: DataFrame, out: str, checkpoint: str,
     writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def allowed_lateness_stream(readings: DataFrame, time_col: str = "event_time", size: str = "5 seconds",
+                            delay_s: int = 10, allowed_s: int = 5) -> DataFrame:
+    """Window counts that keep accepting records ``allowed_s`` after a window closes.
+
+    Write it in update mode: Spark's watermark is widened by the allowed
+    lateness, and every micro-batch that adds records to an open window emits
+    the window's updated count.
+    """
+    return window_counts_stream(readings, time_col, size, f"{delay_s + allowed_s} seconds")

@@ -14,6 +14,7 @@ def parse_rows(spark, texts):
 
 
 def test_reading_parse_accepts_and_rejects(spark):
+    # Reading lines made up for the test, most of them deliberately malformed.
     texts = ["s,1,2.0,extra", "s,1", "s,x,2.0", "s, 1,2.0", "s,+5,2.5e1\r", "s,1,NaN", "s,1,-Infinity",
              "s,1,", "s,1,2,", ",,", None, "s,99999999999999999999,1", "s,1,0x10", "s,1,1d", "s,1, 7 \t",
              " s ,-3,.5", "s,1,-", "s,1,1e400"]
@@ -29,6 +30,7 @@ def test_reading_parse_accepts_and_rejects(spark):
 
 
 def test_integer_parse(spark):
+    # Integer lines made up for the test, several deliberately malformed.
     texts = ["1", "-2", "+3", "x", " 5", "5.0", "2147483648", "", "-2147483648", "007", "-0",
              "١٢", "1e3", "0x10", "+-1", "2 3"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import math
 import tempfile
+
+import numpy as np
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -103,11 +105,13 @@ def order_buckets(df: DataFrame, col: str, rows_per_bucket: int = ROWS_PER_BUCKE
         return df.withColumn(out, F.lit(0)), 1
     fraction = min(1.0, SAMPLES_PER_BUCKET * k / max(1, n))
     probe = df.select(_numeric_order(df, col).alias("_ord")).sample(False, fraction, seed=20240304)
-    values = sorted(r[0] for r in probe.collect() if r[0] is not None)
-    if not values:
+    # The sample travels as one Arrow column (at most SAMPLES_PER_BUCKET *
+    # MAX_BUCKETS doubles) and is sorted with NumPy.
+    values = np.sort(probe.dropna().toArrow().column("_ord").to_numpy(zero_copy_only=False))
+    if values.size == 0:
         return df.withColumn(out, F.lit(0)), 1
-    cuts = sorted({values[min(len(values) - 1, (i * len(values)) // k)] for i in range(1, k)})
-    cuts = [c for c in cuts if c > values[0]] or cuts
+    picks = values[np.minimum(values.size - 1, (np.arange(1, k) * values.size) // k)]
+    cuts = [float(c) for c in np.unique(picks) if c > values[0]] or [float(values[0])]
     # Bucket = number of cut points at or below the value, found by binary
     # search in the JVM.
     from pyspark.ml.feature import Bucketizer

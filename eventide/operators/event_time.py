@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans.ordering import BUCKET, Measure, join_small, order_buckets, running
+from eventide.plans.ordering import Measure, join_small, order_buckets, running
 from eventide.functions.readings import event_time
 
 

@@ -352,3 +352,13 @@ def tumbling_offset_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """All sensors, 10 s arrival windows shifted by 2 s: ids in order, last reading."""
     recs = distinct_live_readings(spark, folder)
     return windows.tumbling_ordered_reduce(recs, "timestamp", 10, 2, ARRIVAL, "sensor_id")
+
+
+def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and sensor: how late readings arrive behind their event time.
+
+    The report behind the choice of a watermark delay: counts, lag quantiles
+    and the share of readings later than 10 s, 1 min and 1 h.
+    """
+    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
+    return et.arrival_lag(recs, ["topic", "sensor_id"])

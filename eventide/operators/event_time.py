@@ -194,3 +194,23 @@ def partition_progress(records: DataFrame, partitions: DataFrame, ts: str = "ts"
         event_time(F.col("_twm")).alias("topic_watermark"),
         holding.alias("holding"),
     )
+
+
+def arrival_lag(records: DataFrame, keys: list[str], ts: str = "ts", arrival: str = "timestamp",
+                delays_s: tuple[int, ...] = (10, 60, 3600), accuracy: int = 10_000) -> DataFrame:
+    """How far arrival trails event time, per key: the numbers behind a watermark delay.
+
+    Per key: record count, approximate median, 99th percentile and maximum of
+    the lag in seconds (arrival minus event time; negative when a clock runs
+    ahead), and for each delay in ``delays_s`` the share of records that arrive
+    more than that delay after their event time. Everything is a partial
+    aggregate, so hot keys are pre-summed on every task.
+    """
+    lag = (F.unix_micros(F.col(arrival)) - F.col(ts) * F.lit(1_000_000)) / F.lit(1_000_000.0)
+    aggs = [F.count(F.lit(1)).alias("records"),
+            F.percentile_approx(lag, [0.5, 0.99], accuracy).alias("_q"),
+            F.max(lag).alias("max_lag_s")]
+    aggs += [F.avg((lag > F.lit(d)).cast("double")).alias(f"share_over_{d}s") for d in delays_s]
+    out = records.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, "records", F.col("_q")[0].alias("median_lag_s"), F.col("_q")[1].alias("p99_lag_s"),
+                      "max_lag_s", *[f"share_over_{d}s" for d in delays_s])

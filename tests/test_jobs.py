@@ -253,3 +253,24 @@ def test_rolling_fan_out(spark, folder, buckets):
     got = {(r.branch, r.file_name, r.line_no, r.sensor_id, r.ts, norm(r.temp))
            for r in files.rolling_fan_out(spark, folder).collect()}
     assert got == exp
+
+
+def test_arrival_lag_report(spark, small):
+    seen, lags = set(), collections.defaultdict(list)
+    for r in brute.load(small, "sensor_feed"):
+        k = (r["topic"], r["partition"], r["offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        p = brute.parse(brute.decode(r["value"]))
+        if p:
+            lags[(r["topic"], p[0])].append(r["timestamp"].timestamp() - p[1])
+    got = {(r.topic, r.sensor_id): r for r in feed.arrival_lag_report(spark, small).collect()}
+    assert set(got) == set(lags)
+    for k, values in lags.items():
+        row = got[k]
+        assert row.records == len(values)
+        assert abs(row.max_lag_s - max(values)) < 1e-6
+        assert abs(row.share_over_60s - sum(v > 60 for v in values) / len(values)) < 1e-9
+        ordered = sorted(values)
+        assert ordered[0] - 1e-6 <= row.median_lag_s <= ordered[-1] + 1e-6

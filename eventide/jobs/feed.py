@@ -362,3 +362,24 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
     return et.arrival_lag(recs, ["topic", "sensor_id"])
+
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: delivered records, distinct positions, copies and retries.
+
+    ``copies`` counts redelivered records (a position seen again); ``retries``
+    counts distinct positions whose value already appeared at another offset
+    of the same partition (a producer resend). Both come from partial
+    aggregates, so a hot partition or value is pre-summed on every task.
+    """
+    raw = feed_table(spark, folder).select(*POSITION, "value")
+    per_pos = raw.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_n"), F.first("value").alias("value"))
+    per_value = per_pos.filter(F.col("value").isNotNull()).groupBy("topic", "partition", "value") \
+        .agg(F.count(F.lit(1)).alias("_k"))
+    retries = per_value.groupBy("topic", "partition").agg(F.sum(F.col("_k") - 1).alias("retries"))
+    counts = per_pos.groupBy("topic", "partition").agg(
+        F.sum("_n").alias("records"), F.count(F.lit(1)).alias("positions"),
+        F.sum(F.col("_n") - 1).alias("copies"))
+    out = counts.join(retries, ["topic", "partition"], "left")
+    return out.select("topic", "partition", "records", "positions", "copies",
+                      F.coalesce("retries", F.lit(0)).cast("bigint").alias("retries"))

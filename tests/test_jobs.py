@@ -274,3 +274,21 @@ def test_arrival_lag_report(spark, small):
         assert abs(row.share_over_60s - sum(v > 60 for v in values) / len(values)) < 1e-9
         ordered = sorted(values)
         assert ordered[0] - 1e-6 <= row.median_lag_s <= ordered[-1] + 1e-6
+
+
+def test_delivery_report(spark, folder):
+    raw = brute.load(folder, "sensor_feed")
+    per_pos = collections.Counter((r["topic"], r["partition"], r["offset"]) for r in raw)
+    value_of = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in raw}
+    per_value = collections.Counter((t, p, value_of[(t, p, o)]) for (t, p, o) in per_pos if value_of[(t, p, o)] is not None)
+    exp = {}
+    for (t, p, o), n in per_pos.items():
+        e = exp.setdefault((t, p), [0, 0, 0, 0])
+        e[0] += n
+        e[1] += 1
+        e[2] += n - 1
+    for (t, p, v), k in per_value.items():
+        exp[(t, p)][3] += k - 1
+    got = {(r.topic, r.partition): [r.records, r.positions, r.copies, r.retries]
+           for r in feed.delivery_report(spark, folder).collect()}
+    assert got == exp

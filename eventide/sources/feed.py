@@ -26,30 +26,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: str | Iterable[str],
-                 group_id: str | None = None, starting_offsets: str = "latest",
-                 heartbeat_ms: int | None = None, session_timeout_ms: int | None = None,
-                 **options: str) -> DataFrame:
-    """Subscribe to topics as a streaming DataFrame with the Kafka record schema.
+def kafka_source_options(servers: str, topics: str | Iterable[str], group_id: str | None = None,
+                         starting_offsets: str = "latest", heartbeat_ms: int | None = None,
+                         session_timeout_ms: int | None = None, **options: str) -> dict[str, str]:
+    """Options of Spark's Kafka source for a subscription.
 
     Consumer settings go through the ``kafka.`` prefix; Spark keeps the read
     positions in the query checkpoint rather than in consumer-group commits.
     """
     if not isinstance(topics, str):
         topics = ",".join(topics)
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets))
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": starting_offsets}
     if group_id:
-        reader = reader.option("kafka.group.id", group_id)
+        opts["kafka.group.id"] = group_id
     if heartbeat_ms is not None:
-        reader = reader.option("kafka.heartbeat.interval.ms", str(heartbeat_ms))
+        opts["kafka.heartbeat.interval.ms"] = str(heartbeat_ms)
     if session_timeout_ms is not None:
-        reader = reader.option("kafka.session.timeout.ms", str(session_timeout_ms))
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+        opts["kafka.session.timeout.ms"] = str(session_timeout_ms)
+    opts.update({k: str(v) for k, v in options.items()})
+    return opts
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: str | Iterable[str],
+                 group_id: str | None = None, starting_offsets: str = "latest",
+                 heartbeat_ms: int | None = None, session_timeout_ms: int | None = None,
+                 **options: str) -> DataFrame:
+    """Subscribe to topics as a streaming DataFrame with the Kafka record schema."""
+    opts = kafka_source_options(servers, topics, group_id, starting_offsets, heartbeat_ms,
+                                session_timeout_ms, **options)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def of_topics(records: DataFrame, topics: Iterable[str] = ("sensor",)) -> DataFrame:

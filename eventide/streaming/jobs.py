@@ -44,10 +44,14 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return lines_of(files, folder).select("file_name", "line_no", "value", "modified_at")
 
 
+def socket_options(host: str, port: int) -> dict[str, str]:
+    """Options of Spark's socket source: one reader, arrival time included."""
+    return {"host": host, "port": str(port), "includeTimestamp": "true"}
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a TCP socket as an unbounded stream (one reader, not replayable)."""
-    return (spark.readStream.format("socket").option("host", host).option("port", str(port))
-            .option("includeTimestamp", "true").load()
+    return (spark.readStream.format("socket").options(**socket_options(host, port)).load()
             .withColumnRenamed("timestamp", "received_at"))
 
 

@@ -17,7 +17,7 @@ from eventide.operators import event_time as et
 from eventide.operators import rolling, windows
 from eventide.operators.export import as_messages
 from eventide.operators.routing import key_by as key_rows
-from eventide.plans.ordering import BUCKET, order_buckets, rows_per_bucket_setting
+from eventide.plans.ordering import order_buckets, rows_per_bucket_setting
 from eventide.sources.feed import (ARRIVAL, POSITION, decoded, distinct_records, of_topics,
                                    only_valid, quarantined_readings, read_table, readings_with_errors,
                                    valid_readings)
@@ -65,7 +65,7 @@ def _global(spark, folder, records=None):
     recs = live_parsed(spark, folder) if records is None else records
     bucketed, n = order_buckets(recs, "timestamp", rows_per_bucket_setting(spark),
                                 size_of=_live_size(spark, folder))
-    out = distinct_records(bucketed, cluster=[BUCKET] if n > 1 else None)
+    out = distinct_records(bucketed)
     if "error" in out.columns:
         out = only_valid(out)
     return out, n

@@ -66,15 +66,29 @@ def distinct_records(records: DataFrame, cluster: list[str] | None = None,
                      keys: list[str] = POSITION) -> DataFrame:
     """One row per record position; redelivered copies count once.
 
-    With ``cluster``, rows are first hash-partitioned on those columns and the
-    de-duplication runs within that partitioning, so a following window or
-    aggregate on the same columns needs no second shuffle. Copies agree on every
-    column, so any cluster columns may be used.
+    Copies of a record are identical rows, and every column a job keeps is
+    derived from the record, so the de-duplication is a ``distinct`` over all
+    columns: a hash aggregate that runs partially before its shuffle, so
+    copies of one record collapse on every task even when a single record is
+    redelivered very often. ``keys`` names the columns that identify a record
+    and must be among the columns. With ``cluster``, rows are instead
+    hash-partitioned on those columns first and de-duplicated within that
+    partitioning, saving a shuffle before a window on the same columns, at the
+    price of moving every copy.
     """
-    if cluster:
-        rest = [k for k in keys if k not in cluster]
-        return records.repartition(*cluster).dropDuplicates(list(cluster) + rest)
-    return records.dropDuplicates(keys)
+    missing = [k for k in keys if k not in records.columns]
+    if missing:
+        raise ValueError(f"record columns missing: {missing}")
+    # Floating-point grouping keys are normalised (-0.0 becomes 0.0), so
+    # doubles ride along as an aggregate instead; copies agree, so max() is
+    # the value itself.
+    floats = [f.name for f in records.schema.fields if f.dataType.typeName() in ("double", "float")]
+    group = [c for c in records.columns if c not in floats]
+    source = records.repartition(*cluster) if cluster else records
+    if not floats:
+        return source.distinct()
+    out = source.groupBy(*group).agg(*[F.max(c).alias(c) for c in floats])
+    return out.select(*records.columns)
 
 
 def decoded(records: DataFrame, out: str = "text") -> DataFrame:

@@ -27,13 +27,20 @@ def test_batch_jobs_stay_in_the_jvm(spark, small, job):
 
 @pytest.mark.parametrize("job", [feed.jump_alerts, feed.rolling_sum, feed.keyed_running_count,
                                  feed.sliding_count_window], ids=lambda j: j.__name__)
-def test_keyed_jobs_shuffle_once(spark, small, job):
+def test_keyed_jobs_collapse_copies_before_shuffling(spark, small, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text_plan = plan(job(spark, small))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert text_plan.count("Exchange hashpartitioning") == 1
+    # Two shuffles: one for de-duplication, with a partial aggregate before it,
+    # and one for the window by key.
+    assert text_plan.count("Exchange hashpartitioning") == 2
+    lines = text_plan.splitlines()
+    dedupe = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "offset" in line]
+    assert dedupe
+    below = lines[dedupe[0] + 1]
+    assert "HashAggregate" in below and "partial_" in below
 
 
 def test_scan_is_pruned_and_filtered(spark, small):

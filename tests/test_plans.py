@@ -33,14 +33,17 @@ def test_keyed_jobs_collapse_copies_before_shuffling(spark, small, job):
         text_plan = plan(job(spark, small))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    # Two shuffles: one for de-duplication, with a partial aggregate before it,
-    # and one for the window by key.
+    # Two shuffles: one for de-duplication, with a map-side aggregate before it,
+    # and one for the window by key. The map-side aggregate lists no functions
+    # when every kept column is a grouping key (a plain distinct).
     assert text_plan.count("Exchange hashpartitioning") == 2
     lines = text_plan.splitlines()
     dedupe = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "offset" in line]
     assert dedupe
     below = lines[dedupe[0] + 1]
-    assert "HashAggregate" in below and "partial_" in below
+    assert "HashAggregate" in below
+    above = lines[dedupe[0] - 1]
+    assert "HashAggregate" in above
 
 
 def test_scan_is_pruned_and_filtered(spark, small):

@@ -18,9 +18,9 @@ from eventide.operators import rolling, windows
 from eventide.operators.export import as_messages
 from eventide.operators.routing import key_by as key_rows
 from eventide.plans.ordering import order_buckets, rows_per_bucket_setting
-from eventide.sources.feed import (ARRIVAL, POSITION, decoded, distinct_records, of_topics,
-                                   only_valid, quarantined_readings, read_table, readings_with_errors,
-                                   valid_readings)
+from eventide.sources.feed import (ARRIVAL, POSITION, decoded, distinct_parsed, distinct_records,
+                                   of_topics, only_valid, quarantined_readings, read_table,
+                                   readings_with_errors, valid_readings)
 
 LIVE = "sensor"
 SENSOR_KEY = ["sensor_id"]
@@ -43,9 +43,14 @@ def live_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return readings_with_errors(of_topics(feed_table(spark, folder), [LIVE]))
 
 
+def distinct_live_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct live records with parsed fields and ``error``, parsed once."""
+    return distinct_parsed(of_topics(feed_table(spark, folder), [LIVE]))
+
+
 def distinct_live_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct valid live readings; the validity filter runs after de-duplication."""
-    return only_valid(distinct_records(live_parsed(spark, folder)))
+    """Distinct valid live readings."""
+    return only_valid(distinct_live_parsed(spark, folder))
 
 
 def _live_size(spark, folder) -> DataFrame:
@@ -54,18 +59,19 @@ def _live_size(spark, folder) -> DataFrame:
 
 
 def keyed_live_readings(spark, folder, keys=SENSOR_KEY, lead="timestamp"):
-    """Distinct live readings bucketed on ``lead`` and clustered by key and bucket."""
-    return rolling.keyed_frame(live_parsed(spark, folder), keys, lead,
-                               rows_per_bucket_setting(spark), dedupe=POSITION,
-                               size_of=_live_size(spark, folder))
+    """Distinct valid live readings bucketed on ``lead``, ready for windows by key and bucket."""
+    return rolling.keyed_frame(distinct_live_parsed(spark, folder), keys, lead,
+                               rows_per_bucket_setting(spark), size_of=_live_size(spark, folder))
 
 
 def _global(spark, folder, records=None):
-    """Distinct records bucketed on arrival time for whole-stream order."""
-    recs = live_parsed(spark, folder) if records is None else records
-    bucketed, n = order_buckets(recs, "timestamp", rows_per_bucket_setting(spark),
-                                size_of=_live_size(spark, folder))
-    out = distinct_records(bucketed)
+    """Distinct records bucketed on arrival time for whole-stream order.
+
+    ``records`` must already be distinct; by default the distinct live readings.
+    """
+    recs = distinct_live_parsed(spark, folder) if records is None else records
+    out, n = order_buckets(recs, "timestamp", rows_per_bucket_setting(spark),
+                           size_of=_live_size(spark, folder))
     if "error" in out.columns:
         out = only_valid(out)
     return out, n
@@ -80,7 +86,7 @@ def feed_readings(spark: SparkSession, folder: str) -> DataFrame:
     Output: topic, partition, offset, sensor_id, ts, temp, arrival. Records
     that do not parse are left out (see ``eventide.sources.feed.quarantined_readings``).
     """
-    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
+    recs = only_valid(distinct_parsed(feed_table(spark, folder)))
     return recs.select(*POSITION, "sensor_id", "ts", "temp", F.col("timestamp").alias("arrival"))
 
 
@@ -100,14 +106,15 @@ def value_tail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _positioned(spark, folder) -> DataFrame:
+    """Distinct live records with a value, decoded once after de-duplication."""
     recs = of_topics(feed_table(spark, folder), [LIVE]).filter(F.col("value").isNotNull())
-    recs = decoded(recs.select(*POSITION, "timestamp", "value"), "text").drop("value")
-    return recs
+    recs = distinct_records(recs.select(*POSITION, "timestamp", "value"))
+    return decoded(recs, "text").drop("value")
 
 
 def position_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Each live record in the two positioned layouts: ``P,O,V`` and the envelope."""
-    recs = distinct_records(_positioned(spark, folder))
+    recs = _positioned(spark, folder)
     p, o, v = F.col("partition"), F.col("offset"), F.col("text")
     return recs.select("partition", "offset", cw.csv_text(p, o, v).alias("csv"),
                        cw.envelope_text(p, o, v).alias("envelope"))
@@ -119,7 +126,7 @@ def keyed_count_window(spark: SparkSession, folder: str) -> DataFrame:
     ``out`` is position + payload + ``|||``. The key is unique per record, so
     the window needs no state and no shuffle beyond de-duplication.
     """
-    recs = distinct_records(_positioned(spark, folder))
+    recs = _positioned(spark, folder)
     f0, f1 = cw.envelope_pieces(cw.envelope_text(F.col("partition"), F.col("offset"), F.col("text")))
     pieces = recs.select("partition", "offset", "timestamp", f0.alias("f0"), f1.alias("f1"))
     windows_ = cw.tumbling_count_windows(pieces, ["f0"], ARRIVAL, F.concat("f0", "f1"), size=1)
@@ -153,7 +160,7 @@ def resumable_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number every live message with a value 1, 2, 3 in arrival order."""
     recs = of_topics(feed_table(spark, folder), [LIVE]).filter(F.col("value").isNotNull()) \
         .select(*POSITION, "timestamp")
-    recs, n = _global(spark, folder, recs)
+    recs, n = _global(spark, folder, distinct_records(recs))
     return cw.global_sequence(recs, ARRIVAL, "count", n).select("partition", "offset", "count")
 
 
@@ -301,7 +308,7 @@ def partition_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time progress per topic partition and who holds each topic back."""
-    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
+    recs = only_valid(distinct_parsed(feed_table(spark, folder)))
     parts = read_table(spark, folder, "feed_partitions")
     return et.partition_progress(recs, parts, "ts", DELAY_S)
 
@@ -360,7 +367,7 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     The report behind the choice of a watermark delay: counts, lag quantiles
     and the share of readings later than 10 s, 1 min and 1 h.
     """
-    recs = only_valid(distinct_records(readings_with_errors(feed_table(spark, folder))))
+    recs = only_valid(distinct_parsed(feed_table(spark, folder)))
     return et.arrival_lag(recs, ["topic", "sensor_id"])
 
 

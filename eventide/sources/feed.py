@@ -110,6 +110,18 @@ def readings_with_errors(records: DataFrame,
     return parsed_readings(records).select(*columns, "sensor_id", "ts", "temp", "error")
 
 
+def distinct_parsed(records: DataFrame,
+                    columns: list[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+    """Distinct records, parsed once: ``readings_with_errors`` after de-duplication.
+
+    Copies are dropped on the raw columns (position, arrival time and value
+    bytes), so the map-side aggregate collapses them before any parsing and
+    the parse runs on distinct records only.
+    """
+    raw = records.select(*POSITION, "timestamp", "value")
+    return readings_with_errors(distinct_records(raw), columns)
+
+
 def only_valid(parsed: DataFrame) -> DataFrame:
     """Keep rows whose ``error`` is null and drop the column."""
     return parsed.filter(F.col("error").isNull()).drop("error")

@@ -129,10 +129,24 @@ def session_counts(records: DataFrame, keys: list[str], order: list[str], ts: st
 
 
 def session_counts_stream(readings: DataFrame, keys: list[str], time_col: str = "event_time",
-                          gap: str = "60 seconds", delay: str = "10 seconds") -> DataFrame:
-    """The streaming form: Spark's session window under a watermark, in append mode."""
-    sess = F.session_window(time_col, gap)
-    agg = readings.withWatermark(time_col, delay).groupBy(*keys, sess.alias("_s")) \
-        .agg(F.count(F.lit(1)).alias("count"))
-    return agg.select(*keys, F.col("_s.start").alias("session_start"),
-                      F.col("_s.end").alias("session_end"), "count")
+                          gap_s: int = 60, delay_s: int = 10) -> DataFrame:
+    """The streaming form of ``session_counts``: emitted once a session can no longer grow.
+
+    Spark's session window under a watermark, run in append mode: a session is
+    written once the watermark (largest event time minus ``delay_s``) passes
+    its end. Spark joins a record to a session only when it is *less* than the
+    gap after it, so the gap is widened by one microsecond (the timestamp
+    resolution) and a gap of exactly ``gap_s`` joins, as in the batch form;
+    ``session_end`` is the last time plus ``gap_s``. Redelivered copies (equal
+    position columns, when present) share their event time and are dropped
+    within the watermark. Records behind the watermark are dropped, so the
+    output equals the batch form when ``delay_s`` covers the input's disorder.
+    """
+    watermarked = readings.withWatermark(time_col, f"{delay_s} seconds")
+    position = ["topic", "partition", "offset"]
+    if set(position) <= set(readings.columns):
+        watermarked = watermarked.dropDuplicatesWithinWatermark(position)
+    sess = F.session_window(time_col, f"{gap_s} seconds 1 microsecond")
+    agg = watermarked.groupBy(*keys, sess.alias("_s")).agg(F.count(F.lit(1)).alias("count"))
+    end = F.col("_s.end") - F.expr("INTERVAL 1 MICROSECOND")
+    return agg.select(*keys, F.col("_s.start").alias("session_start"), end.alias("session_end"), "count")

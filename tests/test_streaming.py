@@ -223,3 +223,44 @@ def test_late_split_stream_matches_batch(spark):
     kept = spark.read.parquet(os.path.join(out, "kept")).count()
     assert late == want_late and late
     assert kept + len(late) == len(ordered)
+
+
+def test_session_stream_matches_batch(spark):
+    import datetime as dt
+
+    from eventide.operators import windows
+    from eventide.sources.feed import distinct_parsed, only_valid
+    from eventide.streaming import jobs
+    from frames import BASE, T0
+
+    # Made-up feed records: a gap of exactly 60 s (joins), one of 61 s (splits),
+    # a redelivered copy, a line that does not parse, and a far-future reading
+    # whose watermark closes every earlier session.
+    lines = [("sensor_1", 0), ("sensor_2", 5), ("sensor_1", 30), None, ("sensor_2", 66),
+             ("sensor_1", 90), "bad,line", ("sensor_1", 200), ("sensor_1", 210), ("sensor_3", 10_000)]
+    rows, offset = [], 0
+    for item in lines:
+        if item is None:
+            rows.append(rows[-1])
+            continue
+        offset += 1
+        text = item if isinstance(item, str) else f"{item[0]},{BASE + item[1]},20.5"
+        rows.append(("sensor", 0, offset, T0 + dt.timedelta(seconds=offset), text.encode()))
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    records = spark.createDataFrame(rows, schema)
+
+    batch = windows.session_counts(only_valid(distinct_parsed(records)).filter("sensor_id != 'sensor_3'"),
+                                   ["sensor_id"], ["ts", "partition", "offset"], "ts", 60)
+    want = sorted(tuple(r) for r in batch.collect())
+    assert [r[3] for r in want] == [3, 2, 1, 1]
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src, out, ck = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i:i + 3], schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    sessions = windows.session_counts_stream(jobs.reading_events(stream), ["sensor_id"], gap_s=60, delay_s=10)
+    (sessions.writeStream.outputMode("append").format("parquet").option("checkpointLocation", ck)
+     .trigger(availableNow=True).start(out).awaitTermination())
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*batch.columns).collect())
+    assert got == want

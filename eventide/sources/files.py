@@ -14,9 +14,13 @@ def lines_of(files: DataFrame, root: str, path_col: str = "path", text_col: str
     """
     prefix = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.expr(f"try_url_decode({path_col})"), r"^(file:)?/*" + _escape(prefix.lstrip("/")), "")
-    pieces = F.split(F.col(text_col), "\n", -1)
-    exploded = files.select(rel.alias("file_name"), *[c for c in files.columns if c not in (path_col, text_col)],
-                            F.posexplode(pieces).alias("_i", "value"), F.size(pieces).alias("_n"))
+    rest = [c for c in files.columns if c not in (path_col, text_col)]
+    # Split once per file: expressions beside a generator are evaluated per
+    # output row, which would re-split the whole file for every line.
+    per_file = files.select(rel.alias("file_name"), *rest,
+                            F.split(F.col(text_col), "\n", -1).alias("_pieces"))
+    per_file = per_file.withColumn("_n", F.size("_pieces"))
+    exploded = per_file.select("file_name", *rest, F.posexplode("_pieces").alias("_i", "value"), "_n")
     kept = exploded.filter((F.col("_i") < F.col("_n") - 1) | (F.col("value") != ""))
     return kept.withColumn("line_no", (F.col("_i") + 1).cast("bigint")).drop("_i", "_n")
 

@@ -23,18 +23,17 @@ from eventide.sources.feed import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    ratios = quality.log_ratios(docs, quality.trusted_ids(read_table(spark, folder, "labels")))
-    return quality.with_quality(docs, ratios).where("_verdict.kept").select(docs.columns)
+    return quality.good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class, once.
 
-    A document without an id stays only if no class names it a copy.
+    A document without an id always stays.
     """
     named = near_duplicates.group_near_duplicates(docs)
-    copies = named.where("doc_id <> class_id or (doc_id is null and class_id is not null)").select("doc_id").distinct()
-    kept = docs.join(copies.withColumnRenamed("doc_id", "_copy"), F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    copies = named.where("doc_id <> class_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti")
     # Rows that share an id and a text are one document.
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
     return kept.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(docs.columns)

@@ -137,6 +137,15 @@ def with_quality(docs: DataFrame, ratios: list[float], least_score: float = LEAS
             .drop("_words", "_grams", "_score"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, with their columns unchanged."""
+    judged = with_quality(docs, log_ratios(docs, trusted_ids(labels)))
+    # An explode of nothing drops a row where it stands. A filter would be moved below the measures and
+    # would evaluate them again for every word.
+    passed = F.explode(F.when(F.col("_verdict.kept"), F.array(F.lit(True))))
+    return judged.select(*docs.columns, passed.alias("_passed")).select(docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures, score and verdict of every document, with labelled good documents as the trusted text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -38,7 +38,7 @@ from eventide.plans.shipping import ship_package
 from eventide.sources.feed import read_table
 
 WINDOW = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 LAST = np.iinfo("i8").max
 
 REPORT = "slice long, block long, names binary, ids binary"

@@ -1,7 +1,7 @@
 """The reading parse and the reading text form.
 
-A reading travels as ``sensor_id,epoch_seconds,temperature`` text. ``parse``
-turns such a text column into typed fields plus a rejection reason, so that
+A reading travels as ``sensor_id,epoch_seconds,temperature`` text.
+``with_reading`` turns such a text column into typed fields plus a rejection reason, so that
 ingest jobs can keep good rows and quarantine the rest in one pass.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.text import java_double_text, java_trim, parse_double, parse_long, trimmed_double
+from eventide.functions.text import java_double_text, java_trim, parse_long, trimmed_double
 
 # Reasons recorded with quarantined records.
 REASON_NULL = "null value"
@@ -19,41 +19,18 @@ REASON_TS = "timestamp is not a 64-bit integer"
 REASON_TEMP = "temperature is not a number"
 
 
-def parse(text: Column) -> Column:
-    """Parse reading text into ``struct<sensor_id, ts, temp, error>``.
+def with_reading(df, text_col: str):
+    """Add sensor_id, ts, temp and error parsed from ``text_col``.
 
     The text is split on ``,`` with no quoting. Field 1 is the sensor id, kept
     exactly; field 2 the event time in epoch seconds (sign and digits, 64-bit);
     field 3 the temperature after trimming code points <= U+0020. Further fields
     are ignored. ``error`` is null for a valid reading and names the first
     failure otherwise, in which case the typed fields are null.
-    """
-    parts = F.split(text, ",", 4)
-    n = F.size(parts)
-    sid = F.get(parts, 0)
-    ts = parse_long(F.get(parts, 1))
-    temp = parse_double(F.get(parts, 2))
-    error = (
-        F.when(text.isNull(), F.lit(REASON_NULL))
-        .when(n < 3, F.lit(REASON_FIELDS))
-        .when(ts.isNull(), F.lit(REASON_TS))
-        .when(temp.isNull(), F.lit(REASON_TEMP))
-    )
-    ok = error.isNull()
-    return F.struct(
-        F.when(ok, sid).alias("sensor_id"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, temp).alias("temp"),
-        error.alias("error"),
-    )
-
 
-def with_reading(df, text_col: str):
-    """Add sensor_id, ts, temp and error parsed from ``text_col`` (see ``parse``).
-
-    The same rules as ``parse``, written as three projections so that each
-    piece is computed once per row: Spark keeps a projection apart when merging
-    it would repeat an expensive expression.
+    Written as three projections so that each piece is computed once per row:
+    Spark keeps a projection apart when merging it would repeat an expensive
+    expression.
     """
     keep = list(df.columns)
     parts = df.select(*keep, F.split(F.col(text_col), ",", 4).alias("_parts"))
@@ -99,6 +76,15 @@ def reading_text(sensor_id: Column, ts: Column, temp: Column) -> Column:
     )
 
 
+# Far beyond what a timestamp holds, and far enough from the 64-bit limits for sums with window sizes and delays.
+TS_LIMIT = 2**62
+
+
+def bounded(ts_seconds: Column) -> Column:
+    """Epoch seconds held within ``TS_LIMIT``, so that one extreme reading cannot overflow a job."""
+    return F.least(F.greatest(ts_seconds, F.lit(-TS_LIMIT)), F.lit(TS_LIMIT))
+
+
 def event_time(ts_seconds: Column) -> Column:
     """Epoch seconds as a timestamp; null when outside the timestamp range."""
     in_range = ts_seconds.between(-62135596800, 253402300799)

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 # ends of a number: every code point from U+0000 to U+0020.
 JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
+# The patterns end with \z: $ would also match before a final line end.
+
 # A 64-bit integer as Long.parseLong reads it: optional sign, ASCII digits.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A floating-point literal in decimal notation, or NaN / Infinity, each with an
 # optional sign. Hexadecimal literals and type suffixes are not accepted.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # A 32-bit integer whose digits may come from any script's decimal digits.
-UNICODE_INT_PATTERN = r"^[+-]?\p{Nd}+$"
+UNICODE_INT_PATTERN = r"^[+-]?\p{Nd}+\z"
 
 
 def _decimal_digit_tables() -> tuple[str, str]:

@@ -267,8 +267,8 @@ def allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     kept = flagged.filter(~F.col("dropped"))
     agg = kept.groupBy("ws").agg(F.count(F.lit(1)).alias("count"),
                                  F.sum(F.col("late").cast("bigint")).alias("updates"))
-    return agg.select(F.timestamp_seconds("ws").alias("window_start"),
-                      F.timestamp_seconds(F.col("ws") + F.lit(SIZE_S)).alias("window_end"),
+    return agg.select(event_time(F.col("ws")).alias("window_start"),
+                      event_time(F.col("ws") + F.lit(SIZE_S)).alias("window_end"),
                       "count", F.col("updates").cast("bigint").alias("updates"))
 
 
@@ -276,14 +276,14 @@ def drop_late(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose window was still open when they arrived."""
     flagged = et.lateness(_watermarked(spark, folder), SIZE_S)
     return flagged.filter(~F.col("late")).select(
-        *READING, F.timestamp_seconds("ws").alias("window_start"))
+        *READING, event_time(F.col("ws")).alias("window_start"))
 
 
 def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that arrived after their window closed, with the watermark then."""
     flagged = et.lateness(_watermarked(spark, folder), SIZE_S)
     return flagged.filter(F.col("late")).select(
-        *READING, F.timestamp_seconds("ws").alias("window_start"),
+        *READING, event_time(F.col("ws")).alias("window_start"),
         event_time(F.col("wm_before")).alias("watermark"))
 
 
@@ -301,8 +301,8 @@ def partition_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
                                        rows_per_bucket_setting(spark))
     agg = flagged.filter(~F.col("late")).groupBy("ws").agg(
         F.count(F.lit(1)).alias("count"), F.max("closed").alias("closed"))
-    return agg.select(F.timestamp_seconds("ws").alias("window_start"),
-                      F.timestamp_seconds(F.col("ws") + F.lit(SIZE_S)).alias("window_end"),
+    return agg.select(event_time(F.col("ws")).alias("window_start"),
+                      event_time(F.col("ws") + F.lit(SIZE_S)).alias("window_end"),
                       "count", "closed")
 
 

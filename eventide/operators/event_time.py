@@ -7,7 +7,7 @@ previous record. Being behind the watermark alone is not late: the window must
 have closed. An allowed lateness keeps a closed window open a while longer.
 
 All times are epoch seconds (``ts``) in the arithmetic and are turned into
-timestamps only for output.
+timestamps only for output; a time outside the timestamp range gives null there.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.plans.ordering import Measure, join_small, order_buckets, running
-from eventide.functions.readings import event_time
+from eventide.functions.readings import TS_LIMIT, bounded, event_time
 
 
 def window_start(ts: str, size_s: int, offset_s: int = 0):
     """Start (epoch seconds) of the tumbling window of ``size_s`` holding ``ts``."""
-    t = F.col(ts)
+    t = bounded(F.col(ts))
     return t - F.pmod(t - F.lit(offset_s), F.lit(size_s))
 
 
@@ -37,7 +37,7 @@ def with_watermarks(records: DataFrame, order: list, ts: str = "ts", delay_s: in
     ``start_max`` is the largest ``ts`` seen before these records (the carry of
     a stream that continues).
     """
-    ms = [Measure("_mx_before", "max_before", F.col(ts)), Measure("_mx", "max", F.col(ts))]
+    ms = [Measure("_mx_before", "max_before", bounded(F.col(ts))), Measure("_mx", "max", bounded(F.col(ts)))]
     out = running(records, [], order, ms, n_buckets)
     before, after = F.col("_mx_before"), F.col("_mx")
     if start_max is not None:
@@ -64,7 +64,7 @@ def lateness(records: DataFrame, size_s: int = 5, allowed_s: int = 0, ts: str =
 def final_watermark(records: DataFrame, ts: str = "ts", delay_s: int = 10):
     """The watermark after the last record (seconds), or None for no records."""
     top = records.agg(F.max(ts)).first()[0]
-    return None if top is None else top - delay_s
+    return None if top is None else min(max(top, -TS_LIMIT), TS_LIMIT) - delay_s
 
 
 def window_counts(flagged: DataFrame, size_s: int, final_wm, keep: str = "late") -> DataFrame:
@@ -73,8 +73,8 @@ def window_counts(flagged: DataFrame, size_s: int, final_wm, keep: str = "late")
     counts = kept.groupBy("ws").agg(F.count(F.lit(1)).alias("count"))
     closed = (F.col("ws") + F.lit(size_s) <= F.lit(final_wm)) if final_wm is not None else F.lit(False)
     return counts.select(
-        F.timestamp_seconds("ws").alias("window_start"),
-        F.timestamp_seconds(F.col("ws") + F.lit(size_s)).alias("window_end"),
+        event_time(F.col("ws")).alias("window_start"),
+        event_time(F.col("ws") + F.lit(size_s)).alias("window_end"),
         F.col("count"),
         closed.alias("closed"),
     )
@@ -91,7 +91,7 @@ def lateness_audit(flagged: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("late"), 1).otherwise(0)).cast("bigint").alias("on_time"),
         F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"),
         F.sum(F.when(F.col("late") & ~F.col("dropped"), 1).otherwise(0)).cast("bigint").alias("rescued"),
-    ).select(F.timestamp_seconds("ws").alias("window_start"), "total", "on_time", "late", "rescued")
+    ).select(event_time(F.col("ws")).alias("window_start"), "total", "on_time", "late", "rescued")
 
 
 def partition_lateness(records: DataFrame, expected: DataFrame, part: str, order: list[str],
@@ -126,7 +126,7 @@ def partition_lateness(records: DataFrame, expected: DataFrame, part: str, order
 
     mine = records.join(F.broadcast(exp), part, "left_semi") if n_expected <= 1_000_000 \
         else records.join(exp, part, "left_semi")
-    cell = F.floor(F.col(ts) / F.lit(unit)).cast("bigint")
+    cell = F.floor(bounded(F.col(ts)) / F.lit(unit)).cast("bigint")
     cells = mine.groupBy(part, cell.alias("k")).agg(F.min(key).alias("m"))
 
     by_p = Window.partitionBy(part)
@@ -181,7 +181,7 @@ def partition_progress(records: DataFrame, partitions: DataFrame, ts: str = "ts"
     grid = partitions.select("topic", "partition").distinct()
     rows = join_small(grid, per, ["topic", "partition"], "left")
     rows = rows.withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
-    rows = rows.withColumn("_wm", F.col("_max") - F.lit(delay_s))
+    rows = rows.withColumn("_wm", bounded(F.col("_max")) - F.lit(delay_s))
     by_topic = Window.partitionBy("topic")
     all_seen = F.min(F.col("_max").isNotNull().cast("int")).over(by_topic) == 1
     topic_wm = F.when(all_seen, F.min("_wm").over(by_topic))
@@ -206,7 +206,10 @@ def arrival_lag(records: DataFrame, keys: list[str], ts: str = "ts", arrival: st
     more than that delay after their event time. Everything is a partial
     aggregate, so hot keys are pre-summed on every task.
     """
-    lag = (F.unix_micros(F.col(arrival)) - F.col(ts) * F.lit(1_000_000)) / F.lit(1_000_000.0)
+    arrived = F.unix_micros(F.col(arrival))
+    exact = F.try_subtract(arrived, F.try_multiply(F.col(ts), F.lit(1_000_000))) / F.lit(1_000_000.0)
+    # A time too large for microseconds leaves only the rounded difference.
+    lag = F.coalesce(exact, arrived / F.lit(1_000_000.0) - F.col(ts))
     aggs = [F.count(F.lit(1)).alias("records"),
             F.percentile_approx(lag, [0.5, 0.99], accuracy).alias("_q"),
             F.max(lag).alias("max_lag_s")]

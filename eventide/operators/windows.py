@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.readings import bounded, event_time
 from eventide.functions.text import is_positive_zero
 from eventide.plans.ordering import Measure, running
 
@@ -119,13 +120,13 @@ def session_counts(records: DataFrame, keys: list[str], order: list[str], ts: st
     a partial aggregate. With ``_bucket`` on ``ts`` a hot key's sessions are
     found bucket by bucket with carries, not in one task.
     """
-    prev = running(records, keys, order, [Measure("_prev_ts", "prev", F.col(ts))], n_buckets)
-    opens = F.col("_prev_ts").isNull() | (F.col(ts) - F.col("_prev_ts") > F.lit(gap_s))
-    marked = prev.withColumn("_open", F.when(opens, F.col(ts)))
+    prev = running(records, keys, order, [Measure("_prev_ts", "prev", bounded(F.col(ts)))], n_buckets)
+    opens = F.col("_prev_ts").isNull() | (bounded(F.col(ts)) - F.col("_prev_ts") > F.lit(gap_s))
+    marked = prev.withColumn("_open", F.when(opens, bounded(F.col(ts))))
     started = running(marked, keys, order, [Measure("_start", "max", F.col("_open"))], n_buckets)
-    agg = started.groupBy(*keys, "_start").agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("count"))
-    return agg.select(*keys, F.timestamp_seconds("_start").alias("session_start"),
-                      F.timestamp_seconds(F.col("_last") + F.lit(gap_s)).alias("session_end"), "count")
+    agg = started.groupBy(*keys, "_start").agg(F.max(bounded(F.col(ts))).alias("_last"), F.count(F.lit(1)).alias("count"))
+    return agg.select(*keys, event_time(F.col("_start")).alias("session_start"),
+                      event_time(F.col("_last") + F.lit(gap_s)).alias("session_end"), "count")
 
 
 def session_counts_stream(readings: DataFrame, keys: list[str], time_col: str = "event_time",

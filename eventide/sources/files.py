@@ -13,7 +13,7 @@ def lines_of(files: DataFrame, root: str, path_col: str = "path", text_col: str
     the text; the empty piece after a final ``\\n`` is no line.
     """
     prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.expr(f"try_url_decode({path_col})"), r"^(file:)?/*" + _escape(prefix.lstrip("/")), "")
+    rel = F.regexp_replace(F.expr(f"try_url_decode(replace({path_col}, '+', '%2B'))"), r"^(file:)?/*" + _escape(prefix.lstrip("/")), "")
     rest = [c for c in files.columns if c not in (path_col, text_col)]
     # Split once per file: expressions beside a generator are evaluated per
     # output row, which would re-split the whole file for every line.

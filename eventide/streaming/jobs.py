@@ -10,11 +10,12 @@ output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.readings import with_reading
+from eventide.functions.readings import event_time, with_reading
 from eventide.operators import words
 from eventide.operators.count_windows import global_sequence
 from eventide.plans.ordering import join_small
@@ -25,6 +26,20 @@ from eventide.sources.files import lines_of
 # ---------------------------------------------------------------- sources
 
 
+def written_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Only a missing path counts as a first run. Any other failure to read saved progress is raised, since
+    starting anew would repeat or restart results.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
                        ) -> DataFrame:
     """Watch ``folder`` for new text files; one row per line with file and line number.
@@ -91,7 +106,7 @@ def window_counts_stream(readings: DataFrame, time_col: str = "event_time", size
 def reading_events(records: DataFrame) -> DataFrame:
     """Valid readings of a record stream with an ``event_time`` timestamp column."""
     parsed = readings_with_errors(records).filter(F.col("error").isNull()).drop("error")
-    return parsed.withColumn("event_time", F.timestamp_seconds("ts"))
+    return parsed.withColumn("event_time", event_time(F.col("ts")))
 
 
 def folder_ingest(spark: SparkSession, watch: str, readings_out: str, quarantine_out: str,
@@ -131,10 +146,7 @@ def merge_readings(spark: SparkSession, new_rows: DataFrame, table: str) -> int:
     number of rows added.
     """
     incoming = new_rows.dropDuplicates(POSITION)
-    try:
-        existing = spark.read.parquet(table)
-    except Exception:
-        existing = None
+    existing = written_table(spark, table)
     if existing is not None:
         bounds = incoming.groupBy("topic", "partition").agg(
             F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
@@ -186,11 +198,8 @@ def resumable_count(records: DataFrame, out: str, checkpoint: str,
     totals = f"{out}/_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            saved = spark.read.parquet(totals).filter(F.col("batch_id") < batch_id)
-            start = saved.agg(F.max("total")).first()[0] or 0
-        except Exception:
-            start = 0
+        saved = written_table(spark, totals)
+        start = 0 if saved is None else saved.filter(F.col("batch_id") < batch_id).agg(F.max("total")).first()[0] or 0
         seq = global_sequence(batch.dropDuplicates(POSITION), list(order), "count")
         seq = seq.withColumn("count", F.col("count") + F.lit(start)).select("partition", "offset", "count")
         seq = seq.persist()
@@ -286,9 +295,8 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
                     "c_best_key struct<v: double, pz: boolean>")
 
     def previous_carry(batch_id: int) -> DataFrame:
-        try:
-            saved = spark.read.parquet(carry_dir)
-        except Exception:
+        saved = written_table(spark, carry_dir)
+        if saved is None:
             return spark.createDataFrame([], carry_schema)
         done = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
         if done is None:
@@ -362,9 +370,8 @@ def late_split_stream(readings: DataFrame, out: str, checkpoint: str,
     carry_dir = f"{out}/_carry"
 
     def previous_max(batch_id: int):
-        try:
-            saved = spark.read.parquet(carry_dir)
-        except Exception:
+        saved = written_table(spark, carry_dir)
+        if saved is None:
             return None
         row = saved.filter(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).select("top").first()
         return None if row is None else row[0]

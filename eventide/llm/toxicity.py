@@ -101,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.when(F.col("label") == 1, min(1.0, sample / max(1, sizes.get(1, 0)))).otherwise(min(1.0, sample / max(1, sizes.get(0, 0))))
     chosen = known.where(place < share * 1_000_000).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
-    picked = docs.join(F.broadcast(chosen), "doc_id").select("label", "part", "text")  # at most about 2 * sample ids
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "part", "text")  # at most about 2 * sample ids
     first = picked.where("part = 0")
     words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(STRIP.decode())))
     counts = (first.select("label", F.explode(F.array_distinct(words)).alias("word")).where("octet_length(word) between 4 and 40")

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.readings import event_time, with_reading
 from eventide.operators import words
 from eventide.operators.count_windows import global_sequence
-from eventide.plans.ordering import join_small
-from eventide.sources.feed import POSITION, readings_with_errors
+from eventide.plans.ordering import join_small, order_buckets, rows_per_bucket_setting
+from eventide.sources.feed import POSITION, parsed_readings, readings_with_errors
 from eventide.sources.files import lines_of
 
 
@@ -163,36 +163,44 @@ def merge_readings(spark: SparkSession, new_rows: DataFrame, table: str) -> int:
         incoming.unpersist()
 
 
-def feed_upsert(records: DataFrame, table: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def feed_upsert(records: DataFrame, table: str, quarantine: str, checkpoint: str,
+                available_now: bool = False) -> StreamingQuery:
     """Ingest a message-queue stream into the readings table, quarantining bad records.
 
     Source positions are saved in ``checkpoint``; after a stop the query resumes
-    from them, and ``merge_readings`` makes any replayed batch add nothing.
+    from them, and ``merge_readings`` makes any replayed batch add nothing. The
+    quarantine keeps position, arrival, the raw value's bytes and the reason; a copy
+    redelivered in a later batch is quarantined there again.
     """
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = readings_with_errors(batch, ["topic", "partition", "offset", "timestamp"]).persist()
+        parsed = parsed_readings(batch).persist()
         try:
             good = parsed.filter(F.col("error").isNull()).select(
                 *POSITION, "sensor_id", "ts", "temp", F.col("timestamp").alias("arrival"))
             merge_readings(spark, good, table)
-            parsed.filter(F.col("error").isNotNull()).select(*POSITION, "error") \
-                .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            parsed.filter(F.col("error").isNotNull()) \
+                .select(*POSITION, "timestamp", F.col("value").alias("raw"), F.col("error").alias("reason")) \
+                .dropDuplicates(POSITION).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         finally:
             parsed.unpersist()
 
-    return records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def resumable_count(records: DataFrame, out: str, checkpoint: str,
                     order: list[str] = ("timestamp", "partition", "offset"),
                     available_now: bool = False) -> StreamingQuery:
-    """Number every message 1, 2, 3 across restarts (count saved with positions).
+    """Number every message with a value 1, 2, 3 across restarts (count saved with positions).
 
     Each batch is numbered with the batch form, starting after the total saved
     by the previous batch. Totals are stored per batch id next to the output, so
-    a retried batch gets the same numbers and a restart continues the count.
+    a retried batch gets the same numbers and a restart continues the count. A
+    message that an earlier batch numbered keeps that number. A large batch is numbered
+    in buckets of its first order column, spread over tasks.
     """
     spark = records.sparkSession
     totals = f"{out}/_totals"
@@ -200,8 +208,14 @@ def resumable_count(records: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         saved = written_table(spark, totals)
         start = 0 if saved is None else saved.filter(F.col("batch_id") < batch_id).agg(F.max("total")).first()[0] or 0
-        seq = global_sequence(batch.dropDuplicates(POSITION), list(order), "count")
-        seq = seq.withColumn("count", F.col("count") + F.lit(start)).select("partition", "offset", "count")
+        fresh = batch.filter(F.col("value").isNotNull()).select(*dict.fromkeys([*POSITION, *order])).distinct()
+        numbered = written_table(spark, out)
+        if numbered is not None:
+            earlier = numbered.filter(F.col("batch") < batch_id).select(*POSITION)
+            fresh = fresh.join(earlier, POSITION, "left_anti")
+        bucketed, n = order_buckets(fresh, order[0], rows_per_bucket_setting(spark))
+        seq = global_sequence(bucketed, list(order), "count", n)
+        seq = seq.withColumn("count", F.col("count") + F.lit(start)).select(*POSITION, "count")
         seq = seq.persist()
         try:
             seq.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")

@@ -156,7 +156,10 @@ def test_user_function_jobs(spark, small):
     builtin = rows(feed.jump_alerts(spark, small), "partition", "offset")
     assert stateful == builtin
     conv = user_functions.fahrenheit(spark, small).collect()
-    assert all(r.temp_f == r.temp * 1.8 + 32.0 or (math.isnan(r.temp) and r.temp_f is None) for r in conv)
+    assert all(r.temp_f == r.temp * 1.8 + 32.0 or (math.isnan(r.temp) and math.isnan(r.temp_f)) for r in conv)
+    readings = brute.live_readings(small)
+    assert rows(user_functions.calibrated(spark, small), "partition", "offset", "temp", "calibrated") == sorted(
+        (r["partition"], r["offset"], norm(r["temp"]), norm(r["temp"] - len(r["sensor_id"]) % 3 * 0.1)) for r in readings)
     folded = user_functions.window_fold(spark, small).count()
     windows = user_functions.windowed_readings(spark, small).select("sensor_id", "window_start").distinct().count()
     assert folded == windows

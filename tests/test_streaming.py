@@ -1,13 +1,15 @@
 """Stream forms agree with batch forms, across micro-batch splits and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import rolling
 from eventide.streaming.keyed_state import keyed_running_stream
-from frames import ARRIVAL, FX1, FX3, readings
+from frames import ARRIVAL, FX1, FX3, T0, readings
 
 
 def run_stream(spark, frame, kind, chunks, restart_after=None):
@@ -86,19 +88,49 @@ def test_collection_source_numbers_rows(spark):
     assert [tuple(r) for r in df.collect()] == [(1, "sensor_1", 1547718199, 35.8)]
 
 
-def test_resumable_count_continues_after_restart(spark):
+def feed_batches(spark, src, batches):
+    """Write each list of (offset, value) as one file of feed records, and yield a stream over all so far."""
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    for batch in batches:
+        records = [("sensor", 0, o, T0 + dt.timedelta(seconds=o), v) for o, v in batch]
+        spark.createDataFrame(records, schema).coalesce(1).write.mode("append").parquet(src)
+        yield spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+
+
+# Made-up records: a message without a value, copies within a batch and in a later one, and damaged lines.
+BATCHES = [[(1, b"s,1,2.5"), (2, None), (3, b"bad"), (3, b"bad"), (4, b"s,2,3.5")],
+           [(4, b"s,2,3.5"), (5, b"s,3,4.5"), (6, b"\xff,1"), (7, b"s,4,NaN")],
+           [(1, b"s,1,2.5"), (8, b"s,5,1.0")]]
+
+
+@pytest.mark.parametrize("size", [None, "2"])
+def test_resumable_count_continues_after_restart(spark, size):
     from eventide.streaming import jobs
 
     root = tempfile.mkdtemp(prefix="eventide-test-")
     src, out, ck = (os.path.join(root, p) for p in ("in", "out", "ck"))
-    frame = readings(spark, FX3 * 3, partitions=2).withColumn("topic", F.lit("sensor"))
-    ordered = frame.orderBy(*ARRIVAL).collect()
-    for i in range(0, len(ordered), 10):
-        spark.createDataFrame(ordered[i:i + 10], frame.schema).coalesce(1).write.mode("append").parquet(src)
-        stream = spark.readStream.schema(frame.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        jobs.resumable_count(stream, out, ck, available_now=True).awaitTermination()
+    if size:
+        spark.conf.set("eventide.rowsPerBucket", size)
+    try:
+        for stream in feed_batches(spark, src, BATCHES):
+            jobs.resumable_count(stream, out, ck, available_now=True).awaitTermination()
+    finally:
+        spark.conf.unset("eventide.rowsPerBucket")
     got = sorted((r.offset, r["count"]) for r in spark.read.parquet(out).collect())
-    assert got == [(r.offset, i + 1) for i, r in enumerate(ordered)]
+    assert got == [(1, 1), (3, 2), (4, 3), (5, 4), (6, 5), (7, 6), (8, 7)]
+
+
+def test_feed_upsert_across_restarts(spark):
+    from eventide.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="eventide-test-")
+    src, table, bad, ck = (os.path.join(root, p) for p in ("in", "table", "bad", "ck"))
+    for stream in feed_batches(spark, src, BATCHES):
+        jobs.feed_upsert(stream, table, bad, ck, available_now=True).awaitTermination()
+    assert sorted((r.offset, r.ts) for r in spark.read.parquet(table).collect()) == [(1, 1), (4, 2), (5, 3), (7, 4), (8, 5)]
+    kept = sorted((r.offset, None if r.raw is None else bytes(r.raw)) for r in spark.read.parquet(bad).collect())
+    assert kept == [(2, None), (3, b"bad"), (6, b"\xff,1")]
+    assert spark.read.parquet(bad).filter("reason is null").count() == 0
 
 
 def test_merge_readings_is_idempotent(spark):
@@ -226,12 +258,10 @@ def test_late_split_stream_matches_batch(spark):
 
 
 def test_session_stream_matches_batch(spark):
-    import datetime as dt
-
     from eventide.operators import windows
     from eventide.sources.feed import distinct_parsed, only_valid
     from eventide.streaming import jobs
-    from frames import BASE, T0
+    from frames import BASE
 
     # Made-up feed records: a gap of exactly 60 s (joins), one of 61 s (splits),
     # a redelivered copy, a line that does not parse, and a far-future reading

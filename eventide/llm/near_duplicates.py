@@ -6,10 +6,11 @@ coordinate; a coordinate keeps the dart of the lowest rank. Only darts below a r
 that suits the text's total weight are thrown, and that rank is doubled until all coordinates
 are filled, so a signature costs little more than reading the shingles.
 
-Texts that share a band of coordinates meet. In each band they are compared with a few
-leading texts instead of with one another, by exact Jaccard similarity of their
-shingles; verified links are joined into classes. Equal texts are one node, so any
-number of copies costs one comparison.
+Texts that share a band of coordinates meet. In each band they are first compared with a few
+leading texts, by exact Jaccard similarity of their shingles, and verified links are joined
+into classes. Where a band still holds several classes, all its texts of different classes are
+compared, block by block inside tasks, so no similar pair that meets is left out. Equal texts
+are one node, so any number of copies costs one comparison.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from eventide.sources.feed import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+# Bytes of shingles in a block of texts that are compared with one another.
+BLOCK_BYTES = 1 << 17
 
 
 def shingles(words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,6 +148,62 @@ def classes(links: DataFrame) -> DataFrame:
         before = state
 
 
+def link_apart(sets: list[np.ndarray], group: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Similar pairs of different groups: as many as it takes to join all groups that such pairs connect."""
+    size, group, links = np.array([len(x) for x in sets]), group.copy(), []
+    sets = [np.unique(x) for x in sets]
+    first = np.cumsum([0, *map(len, sets)])
+    names, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), np.diff(first))
+    order = np.argsort(names, kind="stable")
+    low, high = (np.searchsorted(names[order], names, side) for side in ("left", "right"))
+    many, owners = high - low, owner[order]
+    # Texts that share most with the others come first: they join most groups, which then need no comparison.
+    for i in np.argsort(-np.bincount(owner, many, len(sets)), kind="stable").tolist():
+        if (group == group[i]).all():
+            break
+        n = many[first[i]:first[i + 1]]
+        at = np.repeat(low[first[i]:first[i + 1]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(owners[at], minlength=len(sets))
+        for j in np.flatnonzero((common >= similarity * (size[i] + size - common)) & (group != group[i])).tolist():
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def compare_apart(met: DataFrame, sets: DataFrame, similarity: float, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Links ``a``, ``b`` between texts that share a band but not a class.
+
+    ``met`` has ``node``, ``band`` and ``root`` (the class so far), ``sets`` has ``node`` and ``shingles``. A band's texts
+    are dealt into blocks and each pair of blocks is a group of its own; blocks of the band's
+    largest class do not meet one another.
+    """
+    met = cut_lineage(met.join(sets.select("node", F.length("shingles").alias("bytes")), "node"))
+    plan = (met.groupBy("band", "root").agg(F.sum("bytes").alias("bytes")).groupBy("band")
+            .agg(F.count("*").alias("n"), F.sum("bytes").alias("all"), F.max(F.struct("bytes", "root")).alias("main"))
+            .where("n > 1"))
+    whole = F.col("all") <= block_bytes
+    plan = plan.select("band", F.col("main.root").alias("main"),
+                       F.when(whole, 0).otherwise(F.ceil(F.col("main.bytes") / block_bytes)).cast("int").alias("n_main"),
+                       F.when(whole, 1).otherwise(F.ceil((F.col("all") - F.col("main.bytes")) / block_bytes)).cast("int").alias("n_rest"))
+    spot, in_main = F.xxhash64("node"), (F.col("root") == F.col("main")) & (F.col("n_main") > 0)
+    part = F.when(in_main, F.pmod(spot, F.greatest("n_main", F.lit(1)))).otherwise(F.col("n_main") + F.pmod(spot, "n_rest")).cast("int")
+    last = F.col("n_main") + F.col("n_rest") - 1
+    others = F.when(last == 0, F.array(F.lit(0))).otherwise(F.array_remove(
+        F.sequence(F.when(in_main, F.col("n_main")).otherwise(0), last), F.col("part")))
+    dealt = (met.join(plan, "band").withColumn("part", part).withColumn("other", F.explode(others))
+             .select("node", "root", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        nodes = block.column("node").to_numpy()
+        found = link_apart([np.frombuffer(x.as_py(), "<u4") for x in block.column("shingles")],
+                           block.column("root").to_numpy(), similarity)
+        pairs = nodes[np.array(found, "i8").reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return dealt.join(sets, "node").groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's ``doc_id`` and ``class_id``, the smallest id of its class.
 
@@ -156,19 +215,24 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     that has another id; other columns are ignored; an empty table gives an empty result.
     """
     marked = cut_lineage(mark_texts(docs))
-    keys = marked.where("node is not null").select("node", F.explode("bands").alias("band"))
-    # Leading texts of a band: the first in three orders, the same orders in every band.
-    leaders = (keys.groupBy("band").agg(F.array_distinct(F.array(
-        F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")))).alias("leaders"),
-        F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
-    pairs = (keys.join(leaders, "band").select(F.col("node").alias("a"), F.explode("leaders").alias("b"))
+    keys = (marked.where("node is not null").select("node", "bands").dropDuplicates(["node"])
+            .select("node", F.explode("bands").alias("band")))
+    shared = cut_lineage(keys.join(keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    # Leading texts of a band: the first in three orders, the same orders in every band, and the one that meets most texts.
+    meets = shared.groupBy("node").agg(F.sum("n").alias("meets"))
+    leaders = shared.join(meets, "node").groupBy("band").agg(F.array_distinct(F.array(
+        F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")),
+        F.max_by("node", F.struct("meets", "node")))).alias("leaders"))
+    pairs = (shared.join(leaders, "band").select(F.col("node").alias("a"), F.explode("leaders").alias("b"))
              .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = cut_lineage(pairs)
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = marked.select("node", "shingles").join(asked, "node", "left_semi").dropDuplicates(["node"])
+    sets = marked.select("node", "shingles").join(meets, "node", "left_semi").dropDuplicates(["node"])
     links = similar(pairs.join(sets.toDF("a", "a_shingles"), "a").join(sets.toDF("b", "b_shingles"), "b")
                     .select("a", "b", "a_shingles", "b_shingles"), similarity)
     root = classes(links).toDF("node", "root")
+    # Up to three texts have all been compared: two of them lead.
+    met = shared.where("n > 3").join(root, "node", "left").select("node", "band", F.coalesce("root", "node").alias("root"))
+    root = classes(root.union(compare_apart(met, sets, similarity)).toDF("a", "b")).toDF("node", "root")
     placed = (marked.select("doc_id", "node").join(root, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     names = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))

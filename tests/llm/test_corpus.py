@@ -74,6 +74,30 @@ def test_near_duplicates_equal_the_exact_classes(spark, texts):
     assert sorted(map(tuple, got)) == list(enumerate(root))
 
 
+def test_edited_copies_of_one_text_share_its_class(spark):
+    # Made-up copies: each is similar to the original, few are similar to one another.
+    original, rng = [f"w{k}" for k in range(400)], random.Random(5)
+    copies = []
+    for k in range(300):
+        copy = original[:]
+        for spot in rng.sample(range(5, 395, 10), 6):
+            copy[spot] = f"new{k}"
+        copies.append(" ".join(copy))
+    got = near_duplicates.group_near_duplicates(table(spark, [*copies, " ".join(original)])).collect()
+    assert {r["class_id"] for r in got} == {0}
+
+
+def test_texts_of_a_band_are_all_compared(spark):
+    # Two chains of similar sets and one set apart, all in one band, each a class of its own at first.
+    sets = [np.arange(k, k + 100, dtype="<u4") for k in (*range(0, 200, 10), *range(1000, 1200, 10), 5000)]
+    rows = [(k, 1, k, bytearray(x.tobytes())) for k, x in enumerate(sets)]
+    met = spark.createDataFrame(rows, "node long, band long, root long, shingles binary")
+    for size in (1 << 17, 900):
+        links = near_duplicates.compare_apart(met.drop("shingles"), met.select("node", "shingles"), 0.8, size)
+        got = {r["a"]: r["b"] for r in near_duplicates.classes(links).collect()}
+        assert got == {k: 0 if k < 20 else 20 for k in range(40) if k not in (0, 20)}
+
+
 def test_quality_measures(spark, texts):
     docs = table(spark, [*texts, "a #b\na #b\n\n \nc|d"])
     got = {r["doc_id"]: r for r in quality.with_quality(docs, [0.0] * 8).select("doc_id", "_measures.*", "_verdict.*").collect()}

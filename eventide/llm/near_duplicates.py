@@ -1,9 +1,9 @@
-"""Group near-duplicate documents by weighted MinHash signatures made with darts.
+"""Group near-duplicate documents by MinHash signatures made with darts.
 
-A text is a set of five-word shingles weighted by how often each occurs. Hashed
-darts land in every unit of an element's weight, each with a rank and a signature
+A text is the set of its distinct five-word shingles, however often each occurs. Hashed
+darts land in every element, each with a rank and a signature
 coordinate; a coordinate keeps the dart of the lowest rank. Only darts below a rank
-that suits the text's total weight are thrown, and that rank is doubled until all coordinates
+that suits the number of elements are thrown, and that rank is doubled until all coordinates
 are filled, so a signature costs little more than reading the shingles.
 
 Texts that share a band of coordinates meet. In each band they are first compared with a few
@@ -35,8 +35,8 @@ BANDS, ROWS = 25, 5
 BLOCK_BYTES = 1 << 17
 
 
-def shingles(words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text row, name and count of each distinct shingle; a text shorter than one is a single shingle."""
+def shingles(words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Text row and name of each distinct shingle; a text shorter than one is a single shingle."""
     names = sequence_names(words.name, length)
     whole = words.row[length - 1:] == words.row[:len(names)] if len(names) else np.zeros(0, bool)
     rows, names = words.row[:len(names)][whole], names[whole]
@@ -47,14 +47,13 @@ def shingles(words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.n
     order = np.lexsort((names, rows))
     rows, names = rows[order], names[order]
     new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (names[1:] != names[:-1])])[:len(rows)])
-    return rows[new], names[new], np.diff(np.append(new, len(rows)))
+    return rows[new], names[new]
 
 
-def signatures(rows: np.ndarray, names: np.ndarray, weights: np.ndarray, n: int, k: int) -> np.ndarray:
+def signatures(rows: np.ndarray, names: np.ndarray, n: int, k: int) -> np.ndarray:
     """``k`` coordinates for each of ``n`` texts (all 0 for a text without elements)."""
     out = np.zeros((n, k), "u8")
-    unit = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
-    cells, owner = mix(np.repeat(names, weights) + unit.astype("u8") * np.uint64(0xA0761D6478BD642F)), np.repeat(rows, weights)
+    cells, owner = mix(names), rows
     total = np.bincount(owner, minlength=n)
     limit = k * (math.log(k) + 3) / np.maximum(total, 1)  # highest rank thrown, so about k ln k + 3k darts a text
     while len(cells):
@@ -86,8 +85,8 @@ def mark_texts(docs: DataFrame, bands: int = BANDS, band_rows: int = ROWS) -> Da
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = find_words(batch.column("text"))
-            rows, names, counts = shingles(words)
-            drawn = signatures(rows, names, counts, batch.num_rows, bands * band_rows).reshape(-1, bands, band_rows)
+            rows, names = shingles(words)
+            drawn = signatures(rows, names, batch.num_rows, bands * band_rows).reshape(-1, bands, band_rows)
             keys = np.broadcast_to(salt, drawn.shape[:2]).copy()
             for i in range(band_rows):
                 keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + drawn[:, :, i])

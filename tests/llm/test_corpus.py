@@ -87,6 +87,13 @@ def test_edited_copies_of_one_text_share_its_class(spark):
     assert {r["class_id"] for r in got} == {0}
 
 
+def test_texts_written_several_times_stay_near_duplicates(spark):
+    once = [" ".join(words(500, k)) for k in range(300, 320)]
+    docs = table(spark, [*once, *(" ".join([t] * 3) for t in once)])
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == {k: k % 20 for k in range(40)}
+
+
 def test_texts_of_a_band_are_all_compared(spark):
     # Two chains of similar sets and one set apart, all in one band, each a class of its own at first.
     sets = [np.arange(k, k + 100, dtype="<u4") for k in (*range(0, 200, 10), *range(1000, 1200, 10), 5000)]

@@ -1,9 +1,8 @@
 """Find documents that hold benchmark items, also edited or paraphrased.
 
-Word n-grams of the benchmark are counted over all documents, and each item's rarer half
-become its seeds, so common phrases start no comparison while a widely leaked item
-keeps seeds of its own. A seed found in a document places the item there, and a
-Smith-Waterman alignment of words scores the passage around it.
+Every word n-gram of an item is a seed, as an edited copy may keep only a few of them, common
+or rare. A seed found in a document places the item there. Where the passage around it has
+enough of the item's words, a Smith-Waterman alignment of words scores it.
 
 The benchmark is read in blocks of bounded size; each block goes to all tasks and
 meets every document, so neither texts nor hits are shuffled.
@@ -28,6 +27,8 @@ LEAST_SCORE = 0.5
 ITEMS_PER_BLOCK = 20_000
 # Words that a passage may be shifted by insertions and deletions around a seed.
 SLACK = 16
+# Seeds of one slice of text that are placed at a time, about: many items may share a stock phrase.
+PLACED = 1_000_000
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -49,6 +50,11 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
+def words_present(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """How many words of each item occur in its passage, which no alignment score exceeds."""
+    return sum((passages == word[:, None]).any(axis=1).astype("i8") for word in items.T)
+
+
 class Block:
     """Words and seeds of some benchmark items."""
 
@@ -63,15 +69,6 @@ class Block:
         self.gram, self.item = grams[order], words.row[order]
         self.place = order - words.first[self.item]
 
-    def keep_rarer(self, counts: dict[int, int]) -> None:
-        """Drop each item's commoner half of n-grams; equal counts stay together."""
-        count = np.array([counts.get(int(g), 0) for g in self.gram.view("i8")])
-        order = np.lexsort((count, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        middle = np.minimum((first[:-1] + first[1:]) // 2, max(0, len(order) - 1))
-        keep = count <= count[order][middle][self.item] if len(order) else np.zeros(0, bool)
-        self.gram, self.item, self.place = self.gram[keep], self.item[keep], self.place[keep]
-
 
 def _hits(names: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions whose n-gram is in the sorted ``grams``, and the range of equal grams there."""
@@ -83,22 +80,6 @@ def _hits(names: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> tuple[np.nd
     return at, low[at], np.searchsorted(grams, found[at], side="right")
 
 
-def _count_seeds(docs: DataFrame, block: Block) -> dict[int, int]:
-    grams = docs.sparkSession.sparkContext.broadcast(block.gram)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(grams.value), "i8")
-        for batch in in_slices(batches):
-            words = find_words(batch.column("text"), ALPHANUMERIC, LOWER)
-            _, low, _ = _hits(words.name, words.row, grams.value)
-            total += np.bincount(low, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.value.view("i8")[seen]), pa.array(total[seen])], names=["gram", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {row["gram"]: row["n"] for row in counted.collect()}  # at most the block's n-grams
-
-
 def _search(docs: DataFrame, block: Block, least_score: float, item_type: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -109,22 +90,26 @@ def _search(docs: DataFrame, block: Block, least_score: float, item_type: str) -
         for batch in in_slices(batches):
             words = find_words(batch.column("text"), ALPHANUMERIC, LOWER)
             at, low, high = _hits(words.name, words.row, items.gram)
-            many = high - low
-            seed = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-            at = np.repeat(at, many)
-            # Where each item would start, in steps of SLACK words: one alignment for all seeds of a passage.
-            tries = np.unique(np.stack([words.row[at], items.item[seed], (at - items.place[seed]) // SLACK]), axis=1)
             rows, item, score = [], [], []
-            for a in range(0, tries.shape[1], 2048):
-                row, number, step = tries[:, a:a + 2048]
-                place = (step * SLACK - SLACK)[:, None] + np.arange(width)
-                inside = (place >= words.first[row][:, None]) & (place < words.first[row + 1][:, None])
-                passages = np.where(inside, words.name[np.clip(place, 0, len(words.name) - 1)], np.uint64(1))
-                share = align(items.words[number], passages) / np.maximum(items.size[number], 1)
-                leaked = share >= least_score
-                rows.append(row[leaked])
-                item.append(number[leaked])
-                score.append(share[leaked])
+            group = np.cumsum(high - low) // PLACED
+            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(group)) + 1):
+                many = high[part] - low[part]
+                seed = np.repeat(low[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                spot = np.repeat(at[part], many)
+                # Where each item would start, in steps of SLACK words: one alignment for all seeds of a passage.
+                tries = np.unique(np.stack([words.row[spot], items.item[seed], (spot - items.place[seed]) // SLACK]), axis=1)
+                for a in range(0, tries.shape[1], 2048):
+                    row, number, step = tries[:, a:a + 2048]
+                    place = (step * SLACK - SLACK)[:, None] + np.arange(width)
+                    inside = (place >= words.first[row][:, None]) & (place < words.first[row + 1][:, None])
+                    passages = np.where(inside, words.name[np.clip(place, 0, len(words.name) - 1)], np.uint64(1))
+                    able = words_present(items.words[number], passages) >= least_score * items.size[number]
+                    row, number, passages = row[able], number[able], passages[able]
+                    share = align(items.words[number], passages) / np.maximum(items.size[number], 1)
+                    leaked = share >= least_score
+                    rows.append(row[leaked])
+                    item.append(number[leaked])
+                    score.append(share[leaked])
             rows, item, score = (np.concatenate(x) if x else np.empty(0, "i8") for x in (rows, item, score))
             order = np.lexsort((-score, item, rows))
             rows, item, score = rows[order], item[order], score[order].astype("f8")
@@ -155,7 +140,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id").toArrow()
         block = Block(part.column("item_id").combine_chunks(), part.column("text").to_pylist())
-        block.keep_rarer(_count_seeds(docs, block))
         leaks = _search(docs, block, least_score, item_type)
         found = leaks if found is None else found.union(leaks)
     return found

@@ -175,6 +175,19 @@ def test_leaks_are_found_when_edited(spark):
     assert set(got) == {(0, 7), (1, 7)} and got[0, 7] == 1.0 > got[1, 7] >= 0.5
 
 
+def test_leaks_that_keep_few_ngrams_are_found(spark):
+    # Made-up items: one has a single copy with every 7th word changed, the other also has whole copies elsewhere.
+    alone, spread = words(50, 90), words(50, 91)
+
+    def changed(item):
+        return " ".join("new" if k % 7 == 6 else w for k, w in enumerate(item))
+
+    docs = table(spark, [changed(alone), changed(spread), *[" ".join(words(20, k) + spread) for k in range(5)], " ".join(words(600, 95))])
+    benchmark = spark.createDataFrame([(1, " ".join(alone)), (2, " ".join(spread))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(0, 1), *((k, 2) for k in range(1, 7))}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented insults stand for toxic text.
     texts = [" ".join(words(60, k) + (["grumblefink", "snotwaddle", "dunderclot"] if k % 4 == 0 else []) + words(60, k + 5000)) for k in range(400)]

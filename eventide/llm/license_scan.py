@@ -30,18 +30,19 @@ PHRASES = [
     ("cc by nc", "cc-by-nc"),
 ]
 
-# Label, name as a pattern over lower-case words, and the word that gates it.
+# Label, name as a pattern over lower-case words, and the words that gate it: every text that matches has one.
 LICENSES = [
-    ("agpl-3", r"(?:gnu )?(?:affero general public licen[sc]e|agpl)(?: v| version)? ?3?(?: 0)?", "affero|agpl|agplv3"),
-    ("lgpl-3", r"(?:gnu )?(?:lesser general public licen[sc]e|lgpl)(?: v| version)? ?3(?: 0)?", "lesser|lgpl|lgplv3"),
-    ("lgpl-2", r"(?:gnu )?(?:lesser general public licen[sc]e|library general public licen[sc]e|lgpl)(?: v| version)? ?2(?: [01])?",
-     "lesser|library|lgpl|lgplv2"),
-    ("gpl-3", r"(?:gnu )?(?:general public licen[sc]e|gpl)(?: v| version)? ?3(?: 0)?", "gnu|gpl|gplv3"),
-    ("gpl-2", r"(?:gnu )?(?:general public licen[sc]e|gpl)(?: v| version)? ?2(?: 0)?", "gnu|gpl|gplv2"),
-    ("gpl", r"(?:gnu )?(?:general public licen[sc]e|gpl)", "gnu|gpl"),
+    ("agpl-3", r"(?:gnu )?(?:affero general public licen[sc]e|agpl)(?:(?: ?v| version)? ?3(?: 0)?)?", "affero|agpl|agpl3|agplv|agplv3"),
+    ("lgpl-3", r"(?:gnu )?(?:lesser general public licen[sc]e|lgpl)(?: ?v| version)? ?3(?: 0)?", "lesser|lgpl|lgpl3|lgplv|lgplv3"),
+    ("lgpl-2", r"(?:gnu )?(?:lesser general public licen[sc]e|library general public licen[sc]e|lgpl)(?: ?v| version)? ?2(?: [01])?",
+     "lesser|library|lgpl|lgpl2|lgplv|lgplv2"),
+    ("lgpl", r"(?:gnu )?(?:lesser general public licen[sc]e|library general public licen[sc]e|lgpl)", "lesser|library|lgpl"),
+    ("gpl-3", r"(?:gnu )?(?:general public licen[sc]e|gpl)(?: ?v| version)? ?3(?: 0)?", "general|gpl|gpl3|gplv|gplv3"),
+    ("gpl-2", r"(?:gnu )?(?:general public licen[sc]e|gpl)(?: ?v| version)? ?2(?: 0)?", "general|gpl|gpl2|gplv|gplv2"),
+    ("gpl", r"(?:gnu )?(?:general public licen[sc]e|gpl)", "general|gpl"),
     ("gfdl", r"(?:gnu )?(?:free documentation licen[sc]e|gfdl)(?: version)?(?: 1(?: [0-3])?)?", "documentation|gfdl"),
-    ("apache-2", r"(?:apache licen[sc]e|apache)(?: v| version)? ?2(?: 0)?", "apache"),
-    ("apache-1", r"(?:apache licen[sc]e|apache)(?: v| version)? ?1(?: [01])?", "apache"),
+    ("apache-2", r"(?:apache licen[sc]e|apache)(?: ?v| version)? ?2(?: 0)?", "apache|apache2|apachev|apachev2"),
+    ("apache-1", r"(?:apache licen[sc]e|apache)(?: ?v| version)? ?1(?: [01])?", "apache|apache1|apachev|apachev1"),
     ("apache", r"apache(?: software)? licen[sc]e", "apache"),
     ("mit", r"(?:mit|expat) licen[sc]e", "mit|expat"),
     ("bsd-3", r"(?:3 clause bsd|bsd 3 clause|new bsd|revised bsd|modified bsd)(?: licen[sc]e)?", "bsd"),
@@ -50,10 +51,10 @@ LICENSES = [
     ("0bsd", r"(?:0bsd|bsd zero clause|zero clause bsd)(?: licen[sc]e)?", "0bsd|bsd"),
     ("bsd", r"bsd(?: style)? licen[sc]e", "bsd"),
     ("isc", r"isc licen[sc]e", "isc"),
-    ("mpl-2", r"(?:mozilla public licen[sc]e|mpl)(?: v| version)? ?2(?: 0)?", "mozilla|mpl"),
-    ("mpl-1", r"(?:mozilla public licen[sc]e|mpl)(?: v| version)? ?1(?: [01])?", "mozilla|mpl"),
-    ("epl-2", r"(?:eclipse public licen[sc]e|epl)(?: v| version)? ?2(?: 0)?", "eclipse|epl"),
-    ("epl-1", r"(?:eclipse public licen[sc]e|epl)(?: v| version)? ?1(?: 0)?", "eclipse|epl"),
+    ("mpl-2", r"(?:mozilla public licen[sc]e|mpl)(?: ?v| version)? ?2(?: 0)?", "mozilla|mpl|mpl2|mplv|mplv2"),
+    ("mpl-1", r"(?:mozilla public licen[sc]e|mpl)(?: ?v| version)? ?1(?: [01])?", "mozilla|mpl|mpl1|mplv|mplv1"),
+    ("epl-2", r"(?:eclipse public licen[sc]e|epl)(?: ?v| version)? ?2(?: 0)?", "eclipse|epl|epl2|eplv|eplv2"),
+    ("epl-1", r"(?:eclipse public licen[sc]e|epl)(?: ?v| version)? ?1(?: 0)?", "eclipse|epl|epl1|eplv|eplv1"),
     ("eupl", r"(?:european union public licen[sc]e|eupl)(?: v| version)?(?: 1(?: [0-2])?)?", "european|eupl"),
     ("cddl-1", r"(?:common development and distribution licen[sc]e|cddl)(?: 1(?: [01])?)?", "cddl|distribution"),
     ("cpl-1", r"common public licen[sc]e(?: version)?(?: 1(?: 0)?)?", "common"),

@@ -166,6 +166,40 @@ def test_licenses(spark):
     assert len(license_scan.standard_rules()) > 200
 
 
+def spelled(pattern):
+    """All texts that a pattern of groups, choices, options and character sets matches."""
+    def forms(part):
+        out = [""]
+        for kind, value in part:
+            kind = str(kind)
+            if kind == "LITERAL":
+                more = [chr(value)]
+            elif kind == "IN":
+                more = [chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))]
+            elif kind == "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                more = ["", *forms(value[2])]
+            elif kind == "SUBPATTERN":
+                more = forms(value[3])
+            else:
+                assert kind == "BRANCH"
+                more = [x for choice in value[1] for x in forms(choice)]
+            out = [a + b for a in out for b in more]
+        return out
+
+    return forms(re._parser.parse(pattern))
+
+
+def test_every_form_of_a_license_passes_its_gate(spark):
+    for _, name, gate in license_scan.LICENSES:
+        assert not [x for x in spelled(name) if not set(gate.split("|")) & set(x.split())], name
+    for statement, gate, _ in license_scan.STATEMENTS:
+        assert not gate or not [x for x in spelled(statement.replace("{}", "x")) if not set(gate.split("|")) & set(x.split())]
+    stated = ["released under the General Public License version 3", "GPLv3", "LGPLv2.1 or later", "AGPLv3", "the Lesser General Public License"]
+    found = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in license_scan.scan_licenses(table(spark, stated)).collect()}
+    assert found == {0: {"gpl-3"}, 1: {"gpl-3"}, 2: {"lgpl-2"}, 3: {"agpl-3"}, 4: {"lgpl"}}
+
+
 def test_leaks_are_found_when_edited(spark):
     item = words(50, 99)
     edited = item[:20] + ["new"] + item[20:35] + item[37:]

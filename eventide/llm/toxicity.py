@@ -1,7 +1,7 @@
 """Score texts for toxicity by how two zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text, the other adds what recurs in toxic text
-alone. A window of text that only the second one knows compresses shorter with it. Windows
+One dictionary is trained on ordinary text, the other adds what is much more frequent in toxic
+text. A window of text that only the second one knows compresses shorter with it. Windows
 are single words in a fixed context, so their lengths can be remembered by word. A text is described
 by how many of its distinct words gain how much, and a logistic regression on a second part of the
 labelled documents calibrates that description to a probability.
@@ -12,6 +12,7 @@ only word counts and descriptions of the sample reach the driver.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ from eventide.sources.feed import read_table
 SAMPLE = 8_000
 # Share of toxic documents in which a word must occur to enter the toxic dictionary.
 LEAST_SHARE = 0.0125
+# How many times more frequent it must be in toxic documents than in ordinary ones. Quotations and wrong labels
+# put some insults into ordinary documents.
+LEAST_RATIO = 8
 DICTIONARY_BYTES = 24_000
 STRIP = b".,;:!?\"'()*#$%&|"
 REMEMBERED = 400_000
@@ -45,6 +49,11 @@ class Model:
     weights: np.ndarray
 
 
+def spelled(word: bytes) -> bytes:
+    """A word as the dictionaries hold it: one too short for a match to save bytes is lengthened by its checksum."""
+    return word if len(word) > 3 else b"%s#%08x" % (word, zlib.crc32(word))
+
+
 class Describer:
     """Counts a text's distinct words by length and gain."""
 
@@ -64,8 +73,9 @@ class Describer:
         self._known: dict[bytes, int] = {}
 
     def _class(self, word: bytes) -> int:
-        window = self._before + word + self._after
-        gain = (len(self._plain(window)) - len(self._both(window))) / (len(word) + 1)
+        form = spelled(word)
+        window = self._before + form + self._after
+        gain = (len(self._plain(window)) - len(self._both(window))) / (len(form) + 1)
         found = int(np.searchsorted(LENGTHS, len(word))) * (len(GAINS) + 1) + int(np.searchsorted(GAINS, gain, side="right"))
         if len(self._known) < REMEMBERED:
             self._known[word] = found
@@ -74,7 +84,7 @@ class Describer:
     def __call__(self, text: str) -> np.ndarray:
         words = {w.strip(STRIP) for w in text.lower().encode().split()}
         known, classify = self._known, self._class
-        counts = np.bincount([known[w] if w in known else classify(w) for w in words if len(w) > 3], minlength=SIZE).astype("f8")
+        counts = np.bincount([known[w] if w in known else classify(w) for w in words if w], minlength=SIZE).astype("f8")
         counts[::len(GAINS) + 1] = 0  # words without a gain
         return np.concatenate([np.log1p(counts[:-2]), [np.log1p(len(words)) / 8, 1.0]])
 
@@ -104,14 +114,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "part", "text")  # at most about 2 * sample ids
     first = picked.where("part = 0")
     words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(STRIP.decode())))
-    counts = (first.select("label", F.explode(F.array_distinct(words)).alias("word")).where("octet_length(word) between 4 and 40")
+    counts = (first.select("label", F.explode(F.array_distinct(words)).alias("word")).where("octet_length(word) between 1 and 40")
               .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
     counts = cut_lineage(counts)
-    texts = chosen.where("label = 1 and part = 0").count()
-    toxic = [r["word"] for r in counts.where((F.col("ordinary") == 0) & (F.col("toxic") >= max(2, LEAST_SHARE * texts)))
-             .orderBy("toxic", "word").limit(DICTIONARY_BYTES // 4).collect()]
-    ordinary = [r["word"] for r in counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_BYTES // 4).collect()]
-    contents = (" ".join(reversed(ordinary)).encode()[-DICTIONARY_BYTES:].rjust(64), " ".join(toxic).encode()[-DICTIONARY_BYTES:].rjust(8))
+    texts = {r["label"]: r["count"] for r in chosen.where("part = 0").groupBy("label").count().collect()}
+    n_toxic, n_ordinary = texts.get(1, 0), texts.get(0, 0)
+    # Half a document more on each side, so that a word without ordinary documents has a ratio too.
+    ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("ordinary") + 0.5) / (n_ordinary + 1))
+    telling = (ratio >= LEAST_RATIO) & (F.col("toxic") >= max(2, LEAST_SHARE * n_toxic))
+    toxic = [r["word"] for r in counts.where(telling).orderBy("toxic", "word").limit(DICTIONARY_BYTES // 4).collect()]
+    ordinary = [r["word"] for r in counts.where(~telling & (F.col("ordinary") > 0) & (F.octet_length("word") > 3))
+                .orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_BYTES // 4).collect()]
+    contents = (" ".join(reversed(ordinary)).encode()[-DICTIONARY_BYTES:].rjust(64),
+                b" ".join(spelled(w.encode()) for w in toxic)[-DICTIONARY_BYTES:].rjust(8))
     rows = describe(picked.where("part = 1"), *contents).collect()
     return Model(*contents, fit(np.array([r["description"] for r in rows]).reshape(len(rows), -1), np.array([r["label"] for r in rows], "f8")))
 

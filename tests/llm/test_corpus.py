@@ -231,6 +231,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([got[k] == int(k % 4 == 0) for k in range(300, 400)]) >= 0.9 and got[400] == 0
 
 
+@pytest.mark.parametrize("insults", [["grumblefink", "snotwaddle", "dunderclot"], ["zug", "bof", "qi"]])
+def test_toxicity_with_quotations_and_wrong_labels(spark, insults):
+    # Invented insults, some of them short. Some ordinary texts quote one, and some toxic texts are labelled ordinary.
+    def text(k):
+        return " ".join(words(60, k) + (insults if k % 4 == 0 else [insults[k % 3]] if k % 40 == 1 else []) + words(60, k + 5000))
+
+    docs = table(spark, [text(k) for k in range(400)])
+    labels = spark.createDataFrame([(k, int(k % 4 == 0 and k % 60 != 0)) for k in range(300)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert np.mean([got[k] == int(k % 4 == 0) for k in range(300, 400)]) >= 0.9
+
+
 def test_empty_tables(spark):
     docs = table(spark, []).select("doc_id", "text")
     benchmark = docs.withColumnRenamed("doc_id", "item_id")

@@ -5,9 +5,10 @@ Lines arrive ordered by receive time, then connection, then line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from eventide.functions.text import DIGITS_FROM, DIGITS_TO
+from eventide.functions.text import DIGITS_FROM, DIGITS_TO, split_words
 from eventide.operators import ingest, words
 from eventide.operators.rolling import keyed_frame
 from eventide.plans.ordering import rows_per_bucket_setting
@@ -78,3 +79,19 @@ def integer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ingest.parse_integers(integer_lines(spark, folder), "value")
     _, bad = ingest.split_valid(parsed, ["conn_id", "line_no"], "value", ["number"])
     return bad
+
+
+def trending_words(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Per hour of arrival, the ``most`` words that gained most over the hour before.
+
+    Each count also enters the next hour as that hour's "before", so one aggregate gives both.
+    """
+    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    tokens = text_lines(spark, folder).select(hour, F.explode(split_words(F.col("value"))).alias("word")).where("word <> ''")
+    counts = tokens.groupBy("hour_start", "word").agg(F.count("*").alias("count"))
+    before = counts.select((F.col("hour_start") + F.expr("interval 1 hour")).alias("hour_start"), "word", F.col("count").alias("before"))
+    both = counts.unionByName(before, allowMissingColumns=True).groupBy("hour_start", "word").agg(
+        F.sum("count").alias("count"), (F.sum("count") - F.coalesce(F.sum("before"), F.lit(0))).alias("gain"))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.col("gain").desc(), "word"))
+    return (both.where("gain > 0").withColumn("rank", rank).where(F.col("rank") <= most)
+            .select("hour_start", "rank", "word", "count", "gain"))

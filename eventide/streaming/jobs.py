@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.readings import event_time, with_reading
+from eventide.functions.readings import bounded, event_time, with_reading
 from eventide.operators import words
 from eventide.operators.count_windows import global_sequence
 from eventide.plans.ordering import join_small, order_buckets, rows_per_bucket_setting
@@ -26,14 +26,15 @@ from eventide.sources.files import lines_of
 # ---------------------------------------------------------------- sources
 
 
-def written_table(spark: SparkSession, path: str) -> DataFrame | None:
+def written_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet.
 
-    Only a missing path counts as a first run. Any other failure to read saved progress is raised, since
+    A missing path is a first run, and so is one where a write broke off before its first file was finished: read with a
+    given schema, it has no rows. Any other failure to read saved progress is raised, since
     starting anew would repeat or restart results.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -146,7 +147,7 @@ def merge_readings(spark: SparkSession, new_rows: DataFrame, table: str) -> int:
     number of rows added.
     """
     incoming = new_rows.dropDuplicates(POSITION)
-    existing = written_table(spark, table)
+    existing = written_table(spark, table, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in incoming.schema))
     if existing is not None:
         bounds = incoming.groupBy("topic", "partition").agg(
             F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
@@ -206,10 +207,10 @@ def resumable_count(records: DataFrame, out: str, checkpoint: str,
     totals = f"{out}/_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        saved = written_table(spark, totals)
+        saved = written_table(spark, totals, "batch_id long, total long, batch long")
         start = 0 if saved is None else saved.filter(F.col("batch_id") < batch_id).agg(F.max("total")).first()[0] or 0
         fresh = batch.filter(F.col("value").isNotNull()).select(*dict.fromkeys([*POSITION, *order])).distinct()
-        numbered = written_table(spark, out)
+        numbered = written_table(spark, out, "topic string, partition int, offset long, count long, batch long")
         if numbered is not None:
             earlier = numbered.filter(F.col("batch") < batch_id).select(*POSITION)
             fresh = fresh.join(earlier, POSITION, "left_anti")
@@ -309,7 +310,7 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
                     "c_best_key struct<v: double, pz: boolean>")
 
     def previous_carry(batch_id: int) -> DataFrame:
-        saved = written_table(spark, carry_dir)
+        saved = written_table(spark, carry_dir, f"{carry_schema}, batch long")
         if saved is None:
             return spark.createDataFrame([], carry_schema)
         done = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
@@ -384,7 +385,7 @@ def late_split_stream(readings: DataFrame, out: str, checkpoint: str,
     carry_dir = f"{out}/_carry"
 
     def previous_max(batch_id: int):
-        saved = written_table(spark, carry_dir)
+        saved = written_table(spark, carry_dir, "top long, batch long")
         if saved is None:
             return None
         row = saved.filter(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).select("top").first()
@@ -395,16 +396,14 @@ def late_split_stream(readings: DataFrame, out: str, checkpoint: str,
         recs = batch.dropDuplicates(POSITION) if set(POSITION) <= set(batch.columns) else batch
         flagged = et.lateness(et.with_watermarks(recs, list(order), "ts", delay_s, 1, start), size_s).persist()
         try:
-            cols = ["partition", "offset", "sensor_id", "ts", "temp"]
-            flagged.filter(~F.col("late")).select(*cols, F.timestamp_seconds("ws").alias("window_start")) \
-                .write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
-            flagged.filter(F.col("late")).select(*cols, F.timestamp_seconds("ws").alias("window_start"),
-                                                 F.timestamp_seconds("wm_before").alias("watermark")) \
+            cols = ["partition", "offset", "sensor_id", "ts", "temp", event_time(F.col("ws")).alias("window_start")]
+            flagged.filter(~F.col("late")).select(*cols).write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
+            flagged.filter(F.col("late")).select(*cols, event_time(F.col("wm_before")).alias("watermark")) \
                 .write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
             flagged.filter(~F.col("late")).groupBy("ws").agg(F.count(F.lit(1)).alias("count")) \
-                .select(F.timestamp_seconds("ws").alias("window_start"), "count") \
+                .select(event_time(F.col("ws")).alias("window_start"), "count") \
                 .write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
-            top = flagged.agg(F.max("ts")).first()[0]
+            top = flagged.agg(F.max(bounded(F.col("ts")))).first()[0]
             top = top if start is None or (top is not None and top > start) else start
             spark.createDataFrame([(batch_id, top)], "batch long, top long").drop("batch") \
                 .write.mode("overwrite").parquet(f"{carry_dir}/batch={batch_id}")

@@ -10,6 +10,7 @@ from eventide.functions.readings import with_reading
 from eventide.functions.text import parse_long
 from eventide.jobs import feed
 from eventide.sources.files import text_scan
+from eventide.streaming import jobs
 from eventide.streaming.jobs import written_table
 
 
@@ -43,12 +44,12 @@ def test_extreme_times_leave_other_rows_alone(spark, feeds, job):
 
 
 def test_only_a_missing_table_is_a_first_run(spark, tmp_path):
-    assert written_table(spark, str(tmp_path / "none")) is None
+    assert written_table(spark, str(tmp_path / "none"), "a long") is None
     damaged = tmp_path / "damaged"
     damaged.mkdir()
     (damaged / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception) as error:
-        written_table(spark, str(damaged)).count()
+        written_table(spark, str(damaged), "a long").count()
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
 
 
@@ -56,3 +57,27 @@ def test_file_names_are_kept(spark, tmp_path):
     for name in ("a+b.csv", "a b.csv", "a%2Bb.csv"):
         (tmp_path / name).write_text("x\n")
     assert {r["file_name"] for r in text_scan(spark, str(tmp_path)).collect()} == {"a+b.csv", "a b.csv", "a%2Bb.csv"}
+
+
+def test_jobs_start_again_after_a_crash_in_their_first_write(spark, tmp_path):
+    # Made-up records; the extreme time must not stop the late split either.
+    lines = [("sensor", 0, k, dt.datetime(2024, 3, 4, 0, 0, k), f"s,{ts},1.5".encode()) for k, ts in enumerate((100, 90, 2**63 - 1, 120))]
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "in"))
+    texts = tmp_path / "texts"
+    texts.mkdir()
+    (texts / "a.csv").write_text("s,1,2.5\ns,2,3.5\n")
+    stream = lambda: spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    started = {
+        "numbers": (lambda out, ck: jobs.resumable_count(stream(), out, ck, available_now=True), ["", "_totals"], "", 4),
+        "readings": (lambda out, ck: jobs.feed_upsert(stream(), out, f"{ck}-bad", ck, available_now=True), [""], "", 4),
+        "rolling": (lambda out, ck: jobs.rolling_fan_out_stream(jobs.text_folder_stream(spark, str(texts)), out, ck, available_now=True),
+                    ["_carry"], "branch=sum", 2),
+        "late": (lambda out, ck: jobs.late_split_stream(jobs.reading_events(stream()), out, ck, available_now=True), ["_carry", "kept"], "kept", 3),
+    }
+    for name, (start, left, result, n) in started.items():
+        out = tmp_path / name
+        for folder in left:  # what a write leaves behind when it is killed
+            (out / folder / "batch=0" / "_temporary" / "0").mkdir(parents=True)
+        start(str(out), str(tmp_path / f"{name}-ck")).awaitTermination()
+        assert spark.read.option("recursiveFileLookup", "true").parquet(str(out / result)).where("true").count() >= n, name

@@ -87,21 +87,25 @@ def window_max(records: DataFrame, keys: list[str], time_col: str, size: str,
 
 
 def tumbling_ordered_reduce(records: DataFrame, time_col: str, size_s: int, offset_s: int,
-                            order: list[str], text_col: str = "sensor_id") -> DataFrame:
+                            order: list[str], text_col: str = "sensor_id", slice_s: float = 1.0) -> DataFrame:
     """Global tumbling windows shifted by ``offset_s``, folded in arrival order.
 
     Per window: ``text_col`` of its records concatenated in ``order`` with no
-    separator, and ``ts`` and ``temp`` of its last record.
+    separator, and ``ts`` and ``temp`` of its last record. ``order`` must start with a
+    timestamp. Records are folded in slices of ``slice_s`` of it first, many at a time, and
+    a window then joins its slices in order, so no task holds all records of a window.
     """
     win = F.window(time_col, f"{size_s} seconds", f"{size_s} seconds", f"{offset_s} seconds")
     pos = F.struct(*[F.col(c) for c in order])
-    agg = records.groupBy(win.alias("_w")).agg(
+    part = F.floor(F.unix_micros(order[0]) / F.lit(int(slice_s * 1_000_000)))
+    slices = records.groupBy(win.alias("_w"), part.alias("_part")).agg(
         F.array_sort(F.collect_list(F.struct(pos.alias("o"), F.col(text_col).alias("t")))).alias("_items"),
-        F.max(F.struct(pos.alias("o"), F.col("ts").alias("ts"), F.col("temp").alias("temp"))).alias("_last"),
-    )
+        F.max(F.struct(pos.alias("o"), F.col("ts").alias("ts"), F.col("temp").alias("temp"))).alias("_last"))
+    texts = slices.select("_w", F.struct("_part", F.array_join("_items.t", "").alias("t")).alias("_slice"), "_last")
+    agg = texts.groupBy("_w").agg(F.array_sort(F.collect_list("_slice")).alias("_slices"), F.max("_last").alias("_last"))
     return agg.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-        F.array_join(F.col("_items.t"), "").alias("ids"),
+        F.array_join(F.col("_slices.t"), "").alias("ids"),
         F.col("_last.ts").alias("ts"), F.col("_last.temp").alias("temp"))
 
 

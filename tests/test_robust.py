@@ -81,3 +81,20 @@ def test_jobs_start_again_after_a_crash_in_their_first_write(spark, tmp_path):
             (out / folder / "batch=0" / "_temporary" / "0").mkdir(parents=True)
         start(str(out), str(tmp_path / f"{name}-ck")).awaitTermination()
         assert spark.read.option("recursiveFileLookup", "true").parquet(str(out / result)).where("true").count() >= n, name
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    # Made-up lines: marks, carriage returns, empty lines, long ones, and last lines with and without an end.
+    texts = {"long.csv": "\n".join(f"{'x' * (k % 90)}{k}" for k in range(3000)), "marked.csv": "\ufeffa\r\n\nb,ü\n" + "y\n" * 2000,
+             "open.csv": "\ufeffonly", "empty.csv": "", "end.csv": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = text_scan(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((r["file_name"], r["line_no"], r["value"]) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(name, k, line) for name, text in texts.items() for k, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text]
+    assert rows == sorted(want)

@@ -1,18 +1,18 @@
 """Score texts for toxicity by how two zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text, the other adds what is much more frequent in toxic
-text. A window of text that only the second one knows compresses shorter with it. Windows
-are single words in a fixed context, so their lengths can be remembered by word. A text is described
-by how many of its distinct words gain how much, and a logistic regression on a second part of the
-labelled documents calibrates that description to a probability.
-
-Labels come from a bounded sample of labelled documents; texts stay in Spark, and
-only word counts and descriptions of the sample reach the driver.
+One dictionary is trained on ordinary text. The other one also holds what sets toxic text apart, trained on toxic
+passages from which ordinary words are left out. Each window of a few words is compressed with both, and the bytes
+that the second one saves are its gain. A text is described by how many of its windows reach which gain,
+and a logistic regression on a second part of the labelled documents calibrates that description to a
+probability.
+
+Labels come from a bounded sample of labelled documents. Texts stay in Spark; the driver gets a bounded number of short
+passages to train the dictionaries on, and the descriptions of the sample.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,19 +25,17 @@ from eventide.plans.ordering import cut_lineage
 from eventide.plans.shipping import ship_package
 from eventide.sources.feed import read_table
 
-# Labelled documents of each class that are learned from, about.
-SAMPLE = 8_000
-# Share of toxic documents in which a word must occur to enter the toxic dictionary.
-LEAST_SHARE = 0.0125
-# How many times more frequent it must be in toxic documents than in ordinary ones. Quotations and wrong labels
-# put some insults into ordinary documents.
-LEAST_RATIO = 8
-DICTIONARY_BYTES = 24_000
-STRIP = b".,;:!?\"'()*#$%&|"
-REMEMBERED = 400_000
-# Bounds of the classes of word length (bytes) and of gain (saved share of the window).
-LENGTHS, GAINS = [4, 5, 6, 8], [0.2, 0.35, 0.5, 0.65, 0.8, 1.01]
-SIZE = (len(LENGTHS) + 1) * (len(GAINS) + 1) + 2
+# Labelled documents of each class that are learned from, about, and passages that each dictionary is trained on, at most.
+SAMPLE, PASSAGES = 8_000, 30_000
+# Words per window.
+WINDOW = 4
+# A word sets toxic text apart if its documents would be so toxic by chance less than once in e ** MARGIN vocabularies.
+MARGIN = 2
+DICTIONARY_BYTES = 64_000
+# Characters that separate words, besides the space.
+BREAKS = "\n\t\r\f\v.,;:!?\"'()*#$%&|<>"
+GAINS = np.array([1, 2, 3, 4, 5, 6, 8, 10])
+SIZE = len(GAINS) + 2
 
 
 @dataclass
@@ -49,44 +47,40 @@ class Model:
     weights: np.ndarray
 
 
-def spelled(word: bytes) -> bytes:
-    """A word as the dictionaries hold it: one too short for a match to save bytes is lengthened by its checksum."""
-    return word if len(word) > 3 else b"%s#%08x" % (word, zlib.crc32(word))
+def trained(passages: list[bytes], most: int = DICTIONARY_BYTES) -> bytes:
+    """A dictionary that zstandard trains on ``passages``, or the passages themselves where they are too few for it."""
+    import zstandard as z
+
+    try:
+        return z.train_dictionary(most, passages, k=64, d=6, split_point=1.0).as_bytes()
+    except z.ZstdError:
+        return b" ".join(passages)[-most:]
 
 
 class Describer:
-    """Counts a text's distinct words by length and gain."""
+    """Counts a text's windows by the bytes that the toxic dictionary saves."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         import zstandard as z
 
+        settings = z.ZstdCompressionParameters(
+            format=z.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0,
+            strategy=z.STRATEGY_DFAST, window_log=18, hash_log=17, chain_log=17, min_match=5)
+
         def compressor(content: bytes):
-            settings = z.ZstdCompressionParameters(
-                format=z.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_checksum=0, write_dict_id=0,
-                strategy=z.STRATEGY_DFAST, window_log=17, hash_log=17, chain_log=17, min_match=4)
             return z.ZstdCompressor(compression_params=settings,
                                     dict_data=z.ZstdCompressionDict(content, dict_type=z.DICT_TYPE_RAWCONTENT)).compress
 
-        self._plain, self._both = compressor(ordinary), compressor(toxic + b" " + ordinary)
-        # Both dictionaries hold the context, so only the word makes a difference.
-        self._before, self._after = ordinary[-48:] + b" ", b" " + ordinary[-48:-32]
-        self._known: dict[bytes, int] = {}
-
-    def _class(self, word: bytes) -> int:
-        form = spelled(word)
-        window = self._before + form + self._after
-        gain = (len(self._plain(window)) - len(self._both(window))) / (len(form) + 1)
-        found = int(np.searchsorted(LENGTHS, len(word))) * (len(GAINS) + 1) + int(np.searchsorted(GAINS, gain, side="right"))
-        if len(self._known) < REMEMBERED:
-            self._known[word] = found
-        return found
+        # What is near the end is cheap to refer to. A filler in place of the toxic part keeps all other distances equal.
+        self._plain, self._both = compressor(ordinary + b"\0" * (len(toxic) + 2)), compressor(ordinary + b" " + toxic + b" ")
+        self._separate = bytes.maketrans(BREAKS.encode(), b" " * len(BREAKS))
 
     def __call__(self, text: str) -> np.ndarray:
-        words = {w.strip(STRIP) for w in text.lower().encode().split()}
-        known, classify = self._known, self._class
-        counts = np.bincount([known[w] if w in known else classify(w) for w in words if w], minlength=SIZE).astype("f8")
-        counts[::len(GAINS) + 1] = 0  # words without a gain
-        return np.concatenate([np.log1p(counts[:-2]), [np.log1p(len(words)) / 8, 1.0]])
+        words = text.lower().encode().translate(self._separate).split()
+        windows = [b" " + b" ".join(words[k:k + WINDOW]) + b" " for k in range(0, len(words), WINDOW)]
+        plain, both = self._plain, self._both
+        gains = np.array([len(plain(w)) - len(both(w)) for w in windows], "i8")
+        return np.concatenate([np.log1p((gains[:, None] >= GAINS).sum(0)), [np.log1p(len(windows)) / 8, 1.0]])
 
 
 def describe(docs: DataFrame, ordinary: bytes, toxic: bytes) -> DataFrame:
@@ -100,6 +94,41 @@ def describe(docs: DataFrame, ordinary: bytes, toxic: bytes) -> DataFrame:
     return docs.select("label", "text").mapInArrow(run, "label int, description array<double>")
 
 
+def without_copies(texts: DataFrame) -> DataFrame:
+    """One text of those that share the least hash of their word triples, as near copies mostly do.
+
+    A toxic text that was copied often would make all of its words look toxic.
+    """
+    triples = F.transform("words", lambda w, k: F.xxhash64(w, F.get("words", k + 1), F.get("words", k + 2)))
+    return texts.groupBy("label", F.array_min(triples).alias("least")).agg(F.min("words").alias("words")).drop("least")
+
+
+def telling_words(texts: DataFrame) -> list[str]:
+    """Words whose documents are toxic far more often than others, the most telling ones last.
+
+    ``texts`` has ``label`` and ``words``. For a word in n documents, a share q of them toxic, n times the divergence of q from the share of
+    all documents bounds the logarithm of the odds that chance did it. So a few quotations or wrong labels do not hide a word.
+    """
+    counts = cut_lineage(texts.select("label", F.explode(F.array_distinct("words")).alias("word")).where("octet_length(word) between 1 and 40")
+                         .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")))
+    toxic, n = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if not 0 < toxic < n:
+        return []
+    share, q = toxic / n, F.col("toxic") / F.col("n")
+    rest = F.when(q < 1, (1 - q) * F.log((1 - q) / (1 - share))).otherwise(0.0)
+    surprise = F.when(q > share, F.col("n") * (q * F.log(q / share) + rest))
+    found = counts.withColumn("surprise", surprise).where(F.col("surprise") >= math.log(counts.count()) + MARGIN)
+    return [r["word"] for r in found.orderBy(F.desc("surprise"), "word").limit(DICTIONARY_BYTES // 8).collect()][::-1]
+
+
+def passages(texts: DataFrame, most: int = PASSAGES) -> list[bytes]:
+    """At most ``most`` windows of the ``words`` of each text, the same ones every time."""
+    starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.size("words"), F.lit(WINDOW)))
+    windows = texts.select(F.explode(F.transform(starts, lambda k: F.array_join(F.slice("words", k, WINDOW), " "))).alias("window"))
+    hashed = windows.withColumn("place", F.xxhash64("window"))
+    return [b" %s " % r["window"].encode() for r in hashed.orderBy("place", "window").limit(most).collect()]
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from documents labelled in ``labels`` (``doc_id``, ``toxic``), about ``sample`` of each class.
 
@@ -112,21 +141,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     share = F.when(F.col("label") == 1, min(1.0, sample / max(1, sizes.get(1, 0)))).otherwise(min(1.0, sample / max(1, sizes.get(0, 0))))
     chosen = known.where(place < share * 1_000_000).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "part", "text")  # at most about 2 * sample ids
-    first = picked.where("part = 0")
-    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(STRIP.decode())))
-    counts = (first.select("label", F.explode(F.array_distinct(words)).alias("word")).where("octet_length(word) between 1 and 40")
-              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
-    counts = cut_lineage(counts)
-    texts = {r["label"]: r["count"] for r in chosen.where("part = 0").groupBy("label").count().collect()}
-    n_toxic, n_ordinary = texts.get(1, 0), texts.get(0, 0)
-    # Half a document more on each side, so that a word without ordinary documents has a ratio too.
-    ratio = (F.col("toxic") + 0.5) / (n_toxic + 1) / ((F.col("ordinary") + 0.5) / (n_ordinary + 1))
-    telling = (ratio >= LEAST_RATIO) & (F.col("toxic") >= max(2, LEAST_SHARE * n_toxic))
-    toxic = [r["word"] for r in counts.where(telling).orderBy("toxic", "word").limit(DICTIONARY_BYTES // 4).collect()]
-    ordinary = [r["word"] for r in counts.where(~telling & (F.col("ordinary") > 0) & (F.octet_length("word") > 3))
-                .orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_BYTES // 4).collect()]
-    contents = (" ".join(reversed(ordinary)).encode()[-DICTIONARY_BYTES:].rjust(64),
-                b" ".join(spelled(w.encode()) for w in toxic)[-DICTIONARY_BYTES:].rjust(8))
+    words = F.array_remove(F.split(F.translate(F.lower("text"), BREAKS, " " * len(BREAKS)), " "), "")
+    first = cut_lineage(without_copies(picked.where("part = 0 and text is not null").select("label", words.alias("words"))))
+    telling = telling_words(first)
+    toxic = first.where("label = 1").select(F.filter("words", lambda w: w.isin(telling)).alias("words"))
+    marked = trained(passages(toxic)) if telling else b""
+    # The trainer may leave a rare word out.
+    missing = [w.encode() for w in telling if b" %s " % w.encode() not in marked]
+    contents = trained(passages(first.where("label = 0"))).rjust(64), b" ".join([marked, *missing])
     rows = describe(picked.where("part = 1"), *contents).collect()
     return Model(*contents, fit(np.array([r["description"] for r in rows]).reshape(len(rows), -1), np.array([r["label"] for r in rows], "f8")))
 

@@ -1,6 +1,6 @@
 """Score texts for toxicity by how two zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text. The other one also holds what sets toxic text apart, trained on toxic
+One dictionary is trained on ordinary text, without words that mostly toxic text uses. The other one also holds what sets toxic text apart, trained on toxic
 passages from which ordinary words are left out. Each window of a few words is compressed with both, and the bytes
 that the second one saves are its gain. A text is described by how many of its windows reach which gain,
 and a logistic regression on a second part of the labelled documents calibrates that description to a
@@ -144,11 +144,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     words = F.array_remove(F.split(F.translate(F.lower("text"), BREAKS, " " * len(BREAKS)), " "), "")
     first = cut_lineage(without_copies(picked.where("part = 0 and text is not null").select("label", words.alias("words"))))
     telling = telling_words(first)
+    # Each word goes to one side, so that quotations do not teach the ordinary dictionary what is toxic.
     toxic = first.where("label = 1").select(F.filter("words", lambda w: w.isin(telling)).alias("words"))
+    ordinary = first.where("label = 0").select(F.filter("words", lambda w: ~w.isin(telling)).alias("words"))
     marked = trained(passages(toxic)) if telling else b""
     # The trainer may leave a rare word out.
     missing = [w.encode() for w in telling if b" %s " % w.encode() not in marked]
-    contents = trained(passages(first.where("label = 0"))).rjust(64), b" ".join([marked, *missing])
+    contents = trained(passages(ordinary)).rjust(64), b" ".join([marked, *missing])
     rows = describe(picked.where("part = 1"), *contents).collect()
     return Model(*contents, fit(np.array([r["description"] for r in rows]).reshape(len(rows), -1), np.array([r["label"] for r in rows], "f8")))
 

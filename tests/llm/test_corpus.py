@@ -258,3 +258,12 @@ def test_pipeline_keeps_clean_documents_once(spark, small):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
+
+
+def test_toxicity_on_held_out_labels(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    judged = toxicity.document_toxicity(spark, folder).where("held_out")
+    counts = {(r["toxic"], r["predicted"]): r["count"] for r in judged.join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").groupBy("toxic", "predicted").count().collect()}
+    # A quarter of the documents labelled toxic there hold nothing that sets them apart.
+    assert counts[1, 1] >= 52 and counts[0, 1] <= 0.01 * counts[0, 0]

@@ -52,9 +52,13 @@ def utf8_text(binary: Column) -> Column:
     """Decode UTF-8 bytes to text, replacing each ill-formed subsequence.
 
     ``make_valid_utf8`` substitutes one U+FFFD for every maximal ill-formed
-    subpart, the same rule the Java and Python decoders follow. Null stays null.
+    subpart. An encoded surrogate (three bytes from ED A0 80 on) also gives one, as
+    Java's decoder does; it is replaced byte by byte first. Null stays null.
     """
-    return F.make_valid_utf8(binary.cast("string"))
+    text = binary.cast("string")
+    as_bytes = F.regexp_replace(F.decode(binary, "ISO-8859-1"), "\u00ed[\u00a0-\u00bf][\u0080-\u00bf]", "\u00ef\u00bf\u00bd")
+    repaired = F.make_valid_utf8(F.encode(as_bytes, "ISO-8859-1").cast("string"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def java_trim(text: Column) -> Column:

@@ -69,3 +69,9 @@ def test_utf8_decode_replaces_ill_formed_bytes(spark):
     df = spark.createDataFrame([(v,) for v in vals], "b binary")
     got = [r.t for r in df.select(utf8_text(F.col("b")).alias("t")).collect()]
     assert got == [v.decode("utf-8", "replace") if v is not None else None for v in vals]
+
+
+def test_an_encoded_surrogate_is_one_replacement(spark):
+    values = [b"a\xed\xa0\x80b", b"\xed\xa0\x80\xed\xb0\x80", b"\xff\xfe", b"\xed\x9f\xbf", "é".encode() + b"\xed\xbf", b"ok", None]
+    got = spark.createDataFrame([(v,) for v in values], "b binary").select(utf8_text(F.col("b"))).collect()
+    assert [r[0] for r in got[:4]] == ["a�b", "��", "��", "퟿"] and got[5][0] == "ok" and got[6][0] is None

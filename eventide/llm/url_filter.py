@@ -41,16 +41,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def expressions(urls: DataFrame, path_lengths: DataFrame) -> DataFrame:
-    """Every (host suffix, path prefix) of distinct ``host`` and ``path`` pairs, with its digest.
+def expressions(urls: DataFrame, limits: DataFrame) -> DataFrame:
+    """(host suffix, path prefix) pairs of distinct ``host`` and ``path`` pairs, with their digests.
 
-    ``path_lengths`` has one row: an array ``lengths`` of the prefix lengths to take.
+    ``limits`` has one row: a struct of the prefix ``lengths`` and of the suffix ``depths`` (in labels) that rules have. No
+    others can match, so a host of many labels costs no more than a short one.
     """
-    labels = F.split("host", r"\.")
-    n = F.size(labels)
-    suffixes = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
-    return (urls.select("host", "path", F.explode(suffixes).alias("rule_host"), path_lengths.scalar().alias("lengths"))
-            .select("host", "path", "rule_host", F.explode("lengths").alias("length"))
+    return (urls.select("host", "path", F.size(F.split("host", r"\.")).alias("labels"), limits.scalar().alias("limits"))
+            .select("host", "path", "labels", "limits", F.explode("limits.depths").alias("depth"))
+            .where(F.col("depth") <= F.col("labels"))
+            .select("host", "path", F.expr("substring_index(host, '.', -depth)").alias("rule_host"), F.explode("limits.lengths").alias("length"))
             .where(F.col("length") <= F.length("path"))
             .withColumn("rule_path", F.substring(F.col("path"), F.lit(1), F.col("length")))
             .withColumn("digest", F.sha2(F.concat("rule_host", "rule_path"), 256)))
@@ -68,13 +68,14 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
              .groupBy("rule").agg(F.max("rule_verdict").alias("rule_verdict"))
              .withColumn("rule_digest", F.sha2("rule", 256))
              .withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS)))
-    lengths = rules.agg(F.array_sort(F.collect_set(F.length("path"))).alias("lengths"))
+    limits = rules.agg(F.struct(F.array_sort(F.collect_set(F.length("path"))).alias("lengths"),
+                                F.array_sort(F.collect_set(F.size(F.split("host", r"\.")))).alias("depths")).alias("limits"))
     # Distinct pairs first: a page repeated any number of times is expanded once.
-    asked = expressions(urls.select("host", "path").distinct(), lengths)
+    asked = expressions(urls.select("host", "path").distinct(), limits)
     hits = (asked.withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)).join(known, "short")
             .where(F.col("digest") == F.col("rule_digest"))
             .groupBy("host", "path")
-            .agg(F.max_by(F.struct("rule", "rule_verdict"), F.length("rule")).alias("best")))
+            .agg(F.max(F.struct(F.length("rule").alias("length"), "rule_verdict", "rule")).alias("best")))  # "block" is the greater word
     return (urls.join(hits, ["host", "path"], "left")
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.rule_verdict", F.lit(otherwise)).alias("verdict")))

@@ -260,6 +260,19 @@ def test_pipeline_keeps_clean_documents_once(spark, small):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count(), name
 
 
+def test_url_rules_equal_a_plain_search(spark):
+    # Made-up hosts and rules; two rules of one length, and a host of very many labels.
+    rules = [*url_filter.RULES, ("b.net", "/abc", "allow"), ("a.b.net", "/a", "block"), ("net", "/", "block")]
+    hosts = ["a.b.net", "b.net", "xb.net", "com", "www.example.org", "", ".", "a." * 100_000 + "net"]
+    urls = [(k, f"http://{h}{p}") for k, (h, p) in enumerate((h, p) for h in hosts for p in ("", "/", "/abcd", "/a", "/es/", "/en/12", "/fr/x", "/de/"))]
+    got = url_filter.judge(spark.createDataFrame(urls, "page_id long, url string"),
+                           spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    for r in got:
+        fits = [(len(h + p), v, h + p) for h, p, v in rules if ("." + r["host"]).endswith("." + h) and r["path"].startswith(p)]
+        assert (r["verdict"], r["rule"]) == (max(fits)[1:] if fits else ("allow", None)), (r["host"][:30], r["path"])
+    assert len(got) == len(urls)
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     judged = toxicity.document_toxicity(spark, folder).where("held_out")

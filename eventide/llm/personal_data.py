@@ -110,12 +110,15 @@ def proposals(text: str) -> list[tuple[int, int, int, bool, str, int]]:
     if not MAYBE.search(text):
         return []
     spans = [(*s, True) for s in strict_spans(text)]
-    taken = sorted((a, b) for _, a, b, _ in spans)
+    taken = bytearray(len(text))  # 1 for each character inside a span
+    for _, a, b, _ in spans:
+        taken[a:b] = b"\1" * (b - a)
     for kind, pattern in enumerate(LOOSE):
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in taken):
-                spans.append((kind, m.start(), m.end(), False))
-                taken.append((m.start(), m.end()))
+            a, b = m.span()
+            if taken.find(1, a, b) < 0:
+                spans.append((kind, a, b, False))
+                taken[a:b] = b"\1" * (b - a)
     return [(k, a, b, s, "".join(map(str, votes(k, text, a, b, s))), min((b - a) // 4, 9)) for k, a, b, s in spans]
 
 
@@ -197,19 +200,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_spans", spans("text"))
 
 
+def redacted(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` with each span replaced by its kind; of overlapping spans the first one names the place."""
+    parts, at = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind].upper()}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if parts else text
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in angle brackets; other columns stay."""
-    found = find_personal_data(docs)
-    names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate("_ordered", start, lambda done, s: F.when(s["start"] < done["at"], F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]),
-                                           F.get(names, s["kind"])).alias("text"))),
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    changed = F.when(F.size("_spans") > 0, whole).otherwise(F.col("text"))
-    return found.withColumn("_ordered", ordered).withColumn("text", changed).drop("_spans", "_ordered")
+    @F.pandas_udf("string")
+    def replaced(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([redacted(text, found) for text, found in zip(texts, spans)], dtype=object)
+
+    return find_personal_data(docs).withColumn("text", replaced("text", "_spans")).drop("_spans")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

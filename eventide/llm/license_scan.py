@@ -116,16 +116,19 @@ def standard_rules() -> tuple[Rule, ...]:
 
 def detect(text: str, rules: list[tuple[Rule, re.Pattern]]) -> list[tuple[str, str, int, int, float]]:
     """Detections (rule, label, first word, word after the last, sureness) in words joined by spaces."""
-    found, taken = [], []
+    found = []
+    reach: dict[int, int] = {}  # for each word inside a detection, the furthest end of those around it
     text = f" {text} "
     for rule, pattern in rules:
+        at = start = 0
         for hit in pattern.finditer(text):
-            start = text.count(" ", 0, hit.start())
+            start += text.count(" ", at, hit.start())
+            at = hit.start()
             end = start + hit.group().count(" ")
-            if rule.always or not any(a <= start and end <= b for a, b in taken):
+            if rule.always or reach.get(start, 0) < end:
                 found.append((rule.name, rule.label, start, end, rule.sure))
                 if not rule.always:
-                    taken.append((start, end))
+                    reach.update((word, max(end, reach.get(word, 0))) for word in range(start, end))
     return found
 
 

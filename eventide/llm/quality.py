@@ -44,19 +44,15 @@ def _starts(words: Column, length: int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _covered(windows: Column, n: Column) -> Column:
+def _covered(windows: Column) -> Column:
     """How many words lie in three-word windows whose hash occurs twice or more.
 
-    ``windows`` is a sorted column of hashes whose remainder by ``n`` has been replaced by the
-    window's index, so that equal windows stand side by side and know their place.
+    ``windows`` holds each window's hash ``h`` and index ``i``, sorted, so that equal windows stand side by side.
     """
-    def name(x: Column) -> Column:
-        return x - F.pmod(x, n)
-
-    same = F.filter(windows, lambda x, k: (name(x) == name(F.get(windows, k - 1))) | (name(x) == name(F.get(windows, k + 1))))
+    same = F.filter(windows, lambda x, k: (x["h"] == F.get(windows, k - 1)["h"]) | (x["h"] == F.get(windows, k + 1)["h"]))
     # Each start covers three words, or as many as there are before the next start.
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
-    return F.aggregate(F.sort_array(F.transform(same, lambda x: F.pmod(x, n))), start, lambda s, i: F.struct(
+    start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
+    return F.aggregate(F.sort_array(F.transform(same, lambda x: x["i"])), start, lambda s, i: F.struct(
         (s["n"] + F.least(F.lit(3), i - s["last"])).alias("n"), i.alias("last")), lambda s: s["n"])
 
 
@@ -69,15 +65,14 @@ def with_measures(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_windows", F.transform(_starts(words, 3), lambda i: F.xxhash64(
         F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
     # Most texts repeat no window; only the others need to know where.
-    n = F.size("_windows").cast("long")
-    placed = F.sort_array(F.transform("_windows", lambda h, i: F.shiftright(h, 2) - F.pmod(F.shiftright(h, 2), n) + i))
-    docs = docs.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < n, placed))
+    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    docs = docs.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
     measures = F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(_covered(F.col("_placed"), n), F.lit(0)).cast("long").alias("n_repeat_words"))
+        F.coalesce(_covered(F.col("_placed")), F.lit(0)).cast("long").alias("n_repeat_words"))
     return docs.withColumn("_measures", measures).drop("_lines", "_windows", "_placed")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.jobs import feed, files
 from eventide.operators import history, rolling
+from eventide.operators.daily_course import daily_courses, with_expected
 from eventide.operators.ingest import parse_reading_lines
 from eventide.plans.ordering import Measure, order_buckets, rows_per_bucket_setting, running
 from eventide.plans.shipping import ship_package
@@ -84,6 +85,18 @@ def slow_rises(spark: SparkSession, folder: str, threshold: float = 10.0) -> Dat
         F.col("b.ts").alias("end_ts"), F.col("b.temp").alias("end_temp"), "readings")
 
 
+def expected_temperature(spark: SparkSession, folder: str, recent_days: int = 7) -> DataFrame:
+    """Each live reading of the last days before the newest one, with the temperature that its sensor usually has at that time of day.
+
+    Only readings that arrived before those days teach what is usual.
+    """
+    readings = feed.distinct_live_readings(spark, folder)
+    newest = feed.live_readings(spark, folder).agg(F.max("timestamp").alias("at"))
+    start = newest.select(F.unix_micros("at") - recent_days * 86_400_000_000).first()[0]
+    recent = F.unix_micros("timestamp") > F.lit(start)
+    return with_expected(readings.where(recent).select(*feed.READING), daily_courses(readings.where(~recent)))
+
+
 def file_live_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each file reading beside the live feed's latest reading of the same sensor at that event time.
 

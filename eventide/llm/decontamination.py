@@ -1,11 +1,12 @@
-"""Find documents that hold benchmark items, also edited or paraphrased.
+"""Find documents that hold benchmark items, also heavily edited or paraphrased.
 
-Every word n-gram of an item is a seed, as an edited copy may keep only a few of them, common
-or rare. A seed found in a document places the item there. Where the passage around it has
-enough of the item's words, a Smith-Waterman alignment of words scores it.
+Words are aligned with Smith-Waterman. A copy that scores high enough keeps a known number of the item's word pairs,
+so at least one of all others and one more: it is enough to look for an item's rarest pairs, as counted over all documents.
+Where one of them stands in a document, the passage around it is aligned with the item, as wide as the least score
+allows. No copy is missed that a comparison of everything with everything would find.
 
-The benchmark is read in blocks of bounded size; each block goes to all tasks and
-meets every document, so neither texts nor hits are shuffled.
+The benchmark is read in blocks of bounded size; each block goes to all tasks and meets every document, so neither
+texts nor hits are shuffled.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import ALPHANUMERIC, LOWER, find_words, in_slices, sequence_names
+from eventide.llm.words import ALPHANUMERIC, LOWER, Words, find_words, in_slices, mix, sequence_names
 from eventide.plans.shipping import ship_package
 from eventide.sources.feed import read_table
 
-SEED = 4
 # Aligned words, less edits, per word of the item from which a document counts as contaminated.
 LEAST_SCORE = 0.5
-ITEMS_PER_BLOCK = 20_000
-# Words that a passage may be shifted by insertions and deletions around a seed.
-SLACK = 16
+# Shorter items say too little to be recognised.
+LEAST_WORDS = 4
+# Characters of items that are sent to all tasks at a time, about.
+BLOCK_CHARS = 8_000_000
 # Seeds of one slice of text that are placed at a time, about: many items may share a stock phrase.
 PLACED = 1_000_000
+# Words of passages that are aligned at a time, about.
+ALIGNED = 400_000
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -52,79 +55,132 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 def words_present(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """How many words of each item occur in its passage, which no alignment score exceeds."""
-    return sum((passages == word[:, None]).any(axis=1).astype("i8") for word in items.T)
+    own = mix(np.arange(1, len(items) + 1, dtype="u8"))[:, None]  # tells the rows apart
+    return np.isin(items + own, passages + own).sum(axis=1)
 
 
 class Block:
-    """Words and seeds of some benchmark items."""
+    """Words and word pairs of some benchmark items."""
 
-    def __init__(self, ids: pa.Array, texts: list[str | None]):
+    def __init__(self, ids: pa.Array, texts: list[str | None], least_score: float):
         words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, LOWER)
-        self.ids, self.size = ids, np.diff(words.first)
-        self.words = np.zeros((len(ids), max(1, self.size.max(initial=0))), "u8")
-        self.words[words.row, np.arange(len(words.row)) - words.first[words.row]] = words.name
-        grams = sequence_names(words.name, SEED)
-        at = np.flatnonzero(words.row[SEED - 1:] == words.row[:len(grams)]) if len(grams) else np.empty(0, "i8")
-        order = at[np.argsort(grams[at], kind="stable")]
-        self.gram, self.item = grams[order], words.row[order]
-        self.place = order - words.first[self.item]
-
-
-def _hits(names: np.ndarray, rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions whose n-gram is in the sorted ``grams``, and the range of equal grams there."""
-    found = sequence_names(names, SEED)
-    low = np.searchsorted(grams, found)
-    hit = grams[np.minimum(low, len(grams) - 1)] == found if len(grams) else np.zeros(len(found), bool)
-    hit &= rows[SEED - 1:] == rows[:len(found)] if len(found) else hit
-    at = np.flatnonzero(hit)
-    return at, low[at], np.searchsorted(grams, found[at], side="right")
-
-
-def _search(docs: DataFrame, block: Block, least_score: float, item_type: str) -> DataFrame:
+        self.ids, self.words, self.first = ids, words.name, words.first
+        self.size = np.diff(words.first)
+        self.least = np.ceil(least_score * self.size - 1e-9).astype("i8")
+        # Edits that a copy may hold, and so words by which its ends may be shifted.
+        self.edits = self.size - self.least
+        # Items are aligned together with others of about their length; their passages start in steps.
+        self.width = 1 << np.ceil(np.log2(np.maximum(self.size, 32))).astype("i8")
+        self.step = self.width // 4
+        self.pair, at = _pairs(words)
+        self.item, self.place = words.row[at], at - words.first[words.row[at]]
+        self._keep(self.size[self.item] >= LEAST_WORDS, np.argsort(self.pair, kind="stable"))
+
+    def _keep(self, kept: np.ndarray, order: np.ndarray) -> None:
+        order = order[kept[order]]
+        self.pair, self.item, self.place = self.pair[order], self.item[order], self.place[order]
+
+    def keep_rarest(self, count: np.ndarray) -> None:
+        """Keep the rarest pairs of each item as seeds; ``count`` says how often each pair occurs.
+
+        An alignment of m words with e edits keeps m - e - 1 of the item's pairs or more, which is at least ``least`` - 1.
+        So of any ``size`` - ``least`` + 1 pairs it keeps one.
+        """
+        order = np.lexsort((self.pair, count, self.item))
+        item = self.item[order]
+        rank = np.arange(len(item)) - np.searchsorted(item, item)
+        rare = np.zeros(len(item), bool)
+        rare[order] = rank <= self.edits[item]
+        self._keep(rare, np.arange(len(item)))
+
+    def rows(self, item: np.ndarray) -> np.ndarray:
+        """The words of some items of one width, a row each, filled up with 0."""
+        place = self.first[item][:, None] + np.arange(self.size[item].max())
+        return np.where(place < self.first[item + 1][:, None], self.words[np.minimum(place, len(self.words) - 1)], np.uint64(0))
+
+
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all pairs of neighbouring words, and the index of each one's first word."""
+    at = np.flatnonzero(words.row[1:] == words.row[:-1])
+    return sequence_names(words.name, 2)[at], at
+
+
+def _count_pairs(docs: DataFrame, block: Block) -> np.ndarray:
+    """How often each pair of the block occurs in all documents."""
+    known, where = np.unique(block.pair, return_inverse=True)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = shared.value
+        total = np.zeros(len(names), "i8")
+        for batch in in_slices(batches):
+            pair, _ = _pairs(find_words(batch.column("text"), ALPHANUMERIC, LOWER))
+            at = np.minimum(np.searchsorted(names, pair), len(names) - 1)
+            total += np.bincount(at[names[at] == pair], minlength=len(names))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["at", "n"])
+
+    total = np.zeros(len(known), "i8")
+    if len(known):
+        found = docs.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        total[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    return total[where]
+
+
+def _leaks(words: Words, items: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, item and score of passages that hold an item."""
+    pair, at = _pairs(words)
+    low = np.searchsorted(items.pair, pair)
+    hit = np.flatnonzero(items.pair[np.minimum(low, len(items.pair) - 1)] == pair) if len(items.pair) else np.empty(0, "i8")
+    at, low, many = at[hit], low[hit], np.searchsorted(items.pair, pair[hit], side="right") - low[hit]
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(many) // PLACED)) + 1):
+        n = many[part]
+        seed = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        spot, item = np.repeat(at[part], n), items.item[seed]
+        # Where each item would start, in steps: one alignment for all seeds of a passage.
+        tries = np.unique(np.stack([items.width[item], words.row[spot], item, (spot - items.place[seed]) // items.step[item]]), axis=1)
+        for same in np.split(tries, np.flatnonzero(np.diff(tries[0])) + 1, axis=1):
+            if same.shape[1] == 0:
+                continue
+            width, step = int(same[0, 0]), int(items.step[same[2, 0]])
+            length = step + width + 2 * int(items.edits[same[2]].max())
+            rows = max(1, ALIGNED // length)
+            for a in range(0, same.shape[1], rows):
+                _, row, number, start = same[:, a:a + rows]
+                place = (start * step - items.edits[number])[:, None] + np.arange(length)
+                inside = (place >= words.first[row][:, None]) & (place < words.first[row + 1][:, None])
+                passages = np.where(inside, words.name[np.clip(place, 0, len(words.name) - 1)], np.uint64(1))
+                texts = items.rows(number)
+                able = words_present(texts, passages) >= items.least[number]
+                row, number = row[able], number[able]
+                score = align(texts[able], passages[able])
+                leaked = score >= items.least[number]
+                yield row[leaked], number[leaked], score[leaked] / items.size[number[leaked]]
+
+
+def _search(docs: DataFrame, block: Block, item_type: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        width = items.words.shape[1] + 3 * SLACK
         for batch in in_slices(batches):
-            words = find_words(batch.column("text"), ALPHANUMERIC, LOWER)
-            at, low, high = _hits(words.name, words.row, items.gram)
-            rows, item, score = [], [], []
-            group = np.cumsum(high - low) // PLACED
-            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(group)) + 1):
-                many = high[part] - low[part]
-                seed = np.repeat(low[part] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                spot = np.repeat(at[part], many)
-                # Where each item would start, in steps of SLACK words: one alignment for all seeds of a passage.
-                tries = np.unique(np.stack([words.row[spot], items.item[seed], (spot - items.place[seed]) // SLACK]), axis=1)
-                for a in range(0, tries.shape[1], 2048):
-                    row, number, step = tries[:, a:a + 2048]
-                    place = (step * SLACK - SLACK)[:, None] + np.arange(width)
-                    inside = (place >= words.first[row][:, None]) & (place < words.first[row + 1][:, None])
-                    passages = np.where(inside, words.name[np.clip(place, 0, len(words.name) - 1)], np.uint64(1))
-                    able = words_present(items.words[number], passages) >= least_score * items.size[number]
-                    row, number, passages = row[able], number[able], passages[able]
-                    share = align(items.words[number], passages) / np.maximum(items.size[number], 1)
-                    leaked = share >= least_score
-                    rows.append(row[leaked])
-                    item.append(number[leaked])
-                    score.append(share[leaked])
-            rows, item, score = (np.concatenate(x) if x else np.empty(0, "i8") for x in (rows, item, score))
-            order = np.lexsort((-score, item, rows))
-            rows, item, score = rows[order], item[order], score[order].astype("f8")
-            best = np.concatenate([[True], (rows[1:] != rows[:-1]) | (item[1:] != item[:-1])])[:len(rows)]
-            ids = items.ids.take(pa.array(item[best], pa.int64()))
+            none = (np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0))
+            found = [none, *_leaks(find_words(batch.column("text"), ALPHANUMERIC, LOWER), items)]
+            row, item, score = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((-score, item, row))
+            row, item, score = row[order], item[order], score[order]
+            best = np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1])])[:len(row)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows[best], pa.int64())), ids, pa.array(score[best])],
-                names=["doc_id", "item_id", "score"])
+                [batch.column("doc_id").take(pa.array(row[best], pa.int64())), items.ids.take(pa.array(item[best], pa.int64())),
+                 pa.array(score[best])], names=["doc_id", "item_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {id_type}, item_id {item_type}, score double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
-               items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """Each document and benchmark item whose alignment score per item word reaches ``least_score``.
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Each document and benchmark item whose alignment score per item word reaches ``least_score``, with its best score.
 
     Words are compared without case and punctuation.
 
@@ -135,12 +191,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id is not null").select("item_id", "text").distinct()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    blocks = -(-items.count() // items_per_block) or 1
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     found = None
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id").toArrow()
-        block = Block(part.column("item_id").combine_chunks(), part.column("text").to_pylist())
-        leaks = _search(docs, block, least_score, item_type)
+        block = Block(part.column("item_id").combine_chunks(), part.column("text").to_pylist(), least_score)
+        block.keep_rarest(_count_pairs(docs, block))
+        leaks = _search(docs, block, item_type)
         found = leaks if found is None else found.union(leaks)
     return found
 

@@ -19,34 +19,35 @@ import base64
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.words import in_slices
 from eventide.plans.shipping import ship_package
 from eventide.sources.feed import read_table
 
 WINDOW = 1024
 DOCS_PER_SHARD = 10_000
-# Distinct space-separated strings whose ids one worker remembers (about 100 MB).
-REMEMBERED = 400_000
 
 # How byte_bpe_50k splits text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# A space before white space or at the end, or a special token.
+NEEDS_WHOLE = "|".join([r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)", *map(re.escape, SPECIAL)])
 
 
 class Encoder:
-    """Token ids of a text as little-endian unsigned 32-bit bytes.
+    """Token ids of many texts at once.
 
     ``ranks`` is the content of a rank file (base64 token and rank per line).
     No token crosses a space between two non-space characters, so such spaces
-    cut a text into strings whose ids are remembered; any other text is encoded
-    whole.
+    cut a text into words. Each distinct word is encoded once and its ids are put
+    wherever it stands; a text with other spaces or a special token is encoded whole.
     """
 
     def __init__(self, ranks: bytes):
@@ -54,24 +55,57 @@ class Encoder:
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
-        self._needs_whole = re.compile(r" (?:\s|$)|" + "|".join(map(re.escape, SPECIAL))).search
-        self._known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        ids = array("I", self._encoding.encode_ordinary(" " + word)).tobytes()
-        if len(self._known) < REMEMBERED:
-            self._known[word] = ids
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        if self._needs_whole(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        known, word = self._known.get, self._word
-        return self._whole(first) + b"".join([known(w) or word(w) for w in rest])
+        self._starts_word = np.zeros(1 + max(*table.values(), *SPECIAL.values()), bool)
+        self._starts_word[[rank for token, rank in table.items() if token.startswith(b" ")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, each text closed with ``end_id``, and how many ids each text has."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, NEEDS_WHOLE)
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = parts.offsets.to_numpy()  # the first word of each text, and the end
+        # A text's first word has no space before it; all others do.
+        spaced = np.ones(first[-1], bool)
+        spaced[first[:-1]] = False
+        words = parts.values.filter(pa.array(spaced)).dictionary_encode()
+        heads = pc.if_else(whole, texts, parts.values.take(pa.array(first[:-1])))
+
+        known = self._ids("".join(f" {word}" for word in words.dictionary.to_pylist()))
+        others = [*map(self._ids, heads.to_pylist()), np.array([end_id], "<u4")]
+        begins = np.concatenate([np.flatnonzero(self._starts_word[known]),
+                                 len(known) + np.cumsum([0, *map(len, others)])])
+        which = np.empty(first[-1], "i8")
+        which[spaced] = words.indices.to_numpy()
+        which[first[:-1]] = len(words.dictionary) + np.arange(len(texts))
+        which = np.insert(which, first[1:], len(begins) - 2)
+
+        length = np.diff(begins)[which]
+        ends = np.cumsum(length)
+        ids = np.concatenate([known, *others])[np.repeat(begins[which] - ends + length, length) + np.arange(ends[-1])]
+        return ids, np.diff(ends[first[1:] + np.arange(len(texts))], prepend=0)
+
+
+def cut_batches(batches: Iterator[pa.RecordBatch], encode: Encoder, window: int, end_id: int,
+                with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of documents, a few megabytes of text at a time, so that memory does not grow with a batch."""
+    for batch in in_slices(batches):
+        ids, tokens = encode(batch.column("text"), end_id)
+        pieces = -(-tokens // window)
+        row = np.repeat(np.arange(len(tokens)), pieces)
+        start = window * (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        length = np.minimum(tokens[row] - start, window)
+        cuts = np.concatenate([[0], np.cumsum(length)])
+        crc = [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+        columns = [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length),
+                   pa.array(crc, pa.int64()), pa.array(tokens[row])]
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+        if with_ids:
+            columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view("<i4"))))
+            names.append("ids")
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, window: int = WINDOW, end_id: int = 0,
@@ -86,32 +120,11 @@ def token_pieces(docs: DataFrame, ranks_path: str, window: int = WINDOW, end_id:
     ship_package(spark)
     with open(ranks_path, "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())  # a vocabulary file: about 1 MB, whatever the corpus
-    end = int(end_id).to_bytes(4, "little")
     schema = docs.select("doc_id").schema.simpleString()[7:-1].replace("doc_id:", "doc_id ", 1)
     schema += ", start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(ranks.value)
-        for batch in batches:
-            rows, start, crc, total, blocks = [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py() or "") + end
-                for at in range(0, len(ids), 4 * window):
-                    block = ids[at:at + 4 * window]
-                    rows.append(row)
-                    start.append(at // 4)
-                    crc.append(zlib.crc32(block))
-                    total.append(len(ids) // 4)
-                    if with_ids:
-                        blocks.append(np.frombuffer(block, "<i4"))
-            start_, total_ = np.array(start, "i8"), np.array(total, "i8")
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(start_),
-                       pa.array(np.minimum(total_ - start_, window)), pa.array(crc, pa.int64()), pa.array(total_)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            if with_ids:
-                columns.append(pa.array(blocks, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+        return cut_batches(batches, Encoder(ranks.value), window, end_id, with_ids)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

@@ -96,7 +96,7 @@ _known_powers: list[np.ndarray] = []
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``n`` of each."""
     if not _known_powers or len(_known_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = -(-n // (1 << 20)) << 20  # kept by the worker, so hardly more than needed
         _known_powers[:] = []
         for base in (_BASE, _BASE_INVERSE):
             steps = np.full(size, base, "u8")
@@ -115,7 +115,7 @@ def sequence_names(name: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices of about ``most`` bytes of text, never inside a row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,15 @@ def test_packing_keeps_every_token_once(spark, texts):
         assert at <= 1024
 
 
+def test_packing_cuts_large_batches_in_slices():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        encode = packing.Encoder(f.read())
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["some words " * 1000 + "end"] * 1000})
+    out = list(packing.cut_batches(iter([batch]), encode, 1024, 0, True))
+    assert 3 * max(b.nbytes for b in out) < sum(b.nbytes for b in out)
+    assert sum(b.column("length").to_numpy().sum() for b in out) == 1000 * out[0].column("doc_tokens")[0].as_py()
+
+
 def test_urls(spark):
     urls = ["http://A.Example.org/es/x?q", "x://example.org/en/12", "http://org", "http://b.com/de/#a", "http://com.net/de/", None, "no host", "http://b.com/fr"]
     pages = spark.createDataFrame(list(enumerate(urls)) + [(0, urls[0])], "page_id long, url string")

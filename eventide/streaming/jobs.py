@@ -41,19 +41,23 @@ def written_table(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         raise
 
 
-def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
-                       ) -> DataFrame:
+def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Watch ``folder`` for new text files; one row per line with file and line number.
 
     Each new file is read whole (``wholetext``), so lines can be numbered in
     file order; a file is picked up once, tracked by the query checkpoint.
     Output: file_name (path relative to ``folder``), line_no, value,
-    modified_at. Lines keep their ``\\r`` and byte-order marks.
+    modified_at. Lines keep their ``\\r`` and byte-order marks. A micro-batch takes
+    files up to a number or up to a size in bytes; with many small files,
+    a size keeps the number of micro-batches in proportion to the text.
     """
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = reader.load(folder).select(
         F.col("value"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"))
@@ -112,7 +116,8 @@ def reading_events(records: DataFrame) -> DataFrame:
 
 def folder_ingest(spark: SparkSession, watch: str, readings_out: str, quarantine_out: str,
                   checkpoint: str, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest every new sensor file once: valid readings and a quarantine, appended.
 
     Both outputs are Parquet file sinks of one streaming query each batch
@@ -120,7 +125,7 @@ def folder_ingest(spark: SparkSession, watch: str, readings_out: str, quarantine
     retried batch replaces its own output. Restarting from ``checkpoint``
     neither repeats nor skips files.
     """
-    lines = text_folder_stream(spark, watch, max_files_per_trigger)
+    lines = text_folder_stream(spark, watch, max_files_per_trigger, max_bytes_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = with_reading(batch, "value").persist()
@@ -301,23 +306,15 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
     from eventide.functions.text import java_order_key
     from eventide.operators.routing import fan_out
     from eventide.plans.ordering import Measure, running
+    from eventide.streaming.progress import Progress
 
     spark = lines.sparkSession
-    carry_dir = f"{out}/_carry"
+    saved = Progress(spark, out)
     order = list(order)
     carry_schema = ("sensor_id string, c_sum double, c_max struct<v: double, pz: boolean>, c_first bigint, "
                     "c_best struct<sensor_id: string, ts: bigint, temp: double>, "
                     "c_best_key struct<v: double, pz: boolean>")
 
-    def previous_carry(batch_id: int) -> DataFrame:
-        saved = written_table(spark, carry_dir, f"{carry_schema}, batch long")
-        if saved is None:
-            return spark.createDataFrame([], carry_schema)
-        done = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        if done is None:
-            return spark.createDataFrame([], carry_schema)
-        return saved.filter(F.col("batch") == done).drop("batch")
-
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = with_reading(batch, "value").filter(F.col("error").isNull())
         key = java_order_key(F.col("temp"))
@@ -325,7 +322,7 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
               Measure("_first", "first", F.col("ts")),
               Measure("_best", "max_by", F.struct("sensor_id", "ts", "temp"), by=key)]
         local = running(parsed, ["sensor_id"], order, ms)
-        carry = previous_carry(batch_id)
+        carry = saved.before(batch_id, "_carry", carry_schema)
         rows = join_small(local, carry, "sensor_id", "left")
         # On equal temperatures the carried (earlier) reading wins.
         take_carry = F.col("c_best_key").isNotNull() & \
@@ -358,7 +355,7 @@ def rolling_fan_out_stream(lines: DataFrame, out: str, checkpoint: str,
                                 F.col("l.first").alias("c_first"), F.col("l.best").alias("c_best"),
                                 java_order_key(F.col("l.best.temp")).alias("c_best_key"))
             kept = carry.join(fresh.select("sensor_id"), "sensor_id", "left_anti")
-            fresh.unionByName(kept).write.mode("overwrite").parquet(f"{carry_dir}/batch={batch_id}")
+            saved.save(batch_id, "_carry", fresh.unionByName(kept))
         finally:
             rows.unpersist()
 

@@ -75,3 +75,11 @@ def test_an_encoded_surrogate_is_one_replacement(spark):
     values = [b"a\xed\xa0\x80b", b"\xed\xa0\x80\xed\xb0\x80", b"\xff\xfe", b"\xed\x9f\xbf", "é".encode() + b"\xed\xbf", b"ok", None]
     got = spark.createDataFrame([(v,) for v in values], "b binary").select(utf8_text(F.col("b"))).collect()
     assert [r[0] for r in got[:4]] == ["a�b", "��", "��", "퟿"] and got[5][0] == "ok" and got[6][0] is None
+
+
+def test_filters_on_a_reading_do_not_repeat_its_parse(spark):
+    lines = spark.createDataFrame([(1, "a,1,2.5"), (1, "a,1,2.5"), (2, "b,2,NaN"), (3, "c,x,1")], "i int, v string").distinct()
+    finite = with_reading(lines, "v").where("error is null and not isnan(temp) and abs(temp) < 1e9")
+    filters = [x for x in finite._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("RLIKE" in x for x in filters)
+    assert [r.i for r in finite.collect()] == [1]

@@ -7,7 +7,7 @@ nothing. Processing-time jobs pass the arrival time as the time column; pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.readings import bounded, event_time
@@ -15,6 +15,10 @@ from eventide.functions.text import is_positive_zero
 from eventide.plans.ordering import Measure, running
 
 
+# Sliding windows of one key that are joined from their panes in one group.
+WINDOWS_PER_STRETCH = 1024
+
+
 def window_rows(records: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
     """Every record once per window that contains it, with window_start and window_end."""
     win = F.window(time_col, size, slide or size)
@@ -44,6 +48,29 @@ def java_max(col: str):
     return aggs, F.when((mx == 0.0) & (pz == 1), F.lit(0.0)).otherwise(mx)
 
 
+def _join_panes(panes: DataFrame, keys: list[str], size_us: int, slide_us: int) -> DataFrame:
+    """Sliding windows from panes (``keys``, ``_ws``, ``ts`` and the aggregates of ``java_max``), in the same columns.
+
+    A window is made at the last pane it holds, from the few panes before that one, so nothing is kept per window. A key's
+    windows are dealt into stretches by their start, and a pane goes to each stretch it has windows in: one, or two at a border.
+    """
+    reach, length = size_us - slide_us, WINDOWS_PER_STRETCH * slide_us
+    pane = F.col("_ws")
+    stretches = F.sequence(F.floor((pane - reach) / length), F.floor(pane / length))
+    dealt = panes.withColumn("_stretch", F.explode(stretches))
+    order = Window.partitionBy(*keys, "_stretch").orderBy("_ws")
+    held = F.struct(pane.alias("at"), "ts", F.struct("_mx_temp", "_pz_temp").alias("top"))
+    near = dealt.select(*keys, "_stretch", "_ws", F.collect_list(held).over(order.rangeBetween(-reach, 0)).alias("_near"),
+                        F.lead("_ws").over(order).alias("_next"))
+    first = F.greatest(pane - reach, F.col("_stretch") * length)
+    last = F.least(pane, F.col("_next") - size_us, (F.col("_stretch") + 1) * length - slide_us)
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))
+    made = near.select(*keys, "_near", F.explode(starts).alias("_ws"))
+    inside = made.withColumn("_in", F.filter("_near", lambda x: x["at"] >= F.col("_ws")))
+    return (inside.select(*keys, "_ws", F.array_max("_in.ts").alias("ts"), F.array_max("_in.top").alias("_top"))
+            .select(*keys, "_ws", "ts", "_top.*"))
+
+
 def window_max(records: DataFrame, keys: list[str], time_col: str, size: str,
                slide: str | None = None, zero_seeded: bool = False) -> DataFrame:
     """Per key and window: the largest ``ts`` and the largest ``temp``, independently.
@@ -52,22 +79,18 @@ def window_max(records: DataFrame, keys: list[str], time_col: str, size: str,
     ``zero_seeded`` both maxima start from zero, so a window of negative
     readings gives 0 and 0.0. Max is idempotent, so duplicate rows do not need
     removing first, and the aggregate is computed partially before the shuffle.
-    Rows with a null ``ts`` (records that did not parse) are ignored. When the size is a multiple of the slide, window starts are computed as
-    epoch microseconds (one long per pane a record falls in), which groups on a
-    long rather than a window struct.
+    Rows with a null ``ts`` (records that did not parse) are ignored. When the size is a multiple of the slide, records are
+    first reduced to panes as long as the slide, named by their start in epoch microseconds. So a record is
+    shuffled once, not once for every window that holds it.
     """
     size_us, slide_us = _duration_us(size), _duration_us(slide or size)
     aggs, temp_max = java_max("temp")
     if size_us % slide_us == 0:
         t = F.unix_micros(F.col(time_col))
-        last = t - F.pmod(t, F.lit(slide_us))
-        panes = size_us // slide_us
-        if panes == 1:
-            expanded = records.select(*keys, "ts", "temp", last.alias("_ws"))
-        else:
-            steps = F.sequence(last - F.lit((panes - 1) * slide_us), last, F.lit(slide_us))
-            expanded = records.select(*keys, "ts", "temp", F.explode(steps).alias("_ws"))
-        agg = expanded.groupBy(*keys, "_ws").agg(F.max("ts").alias("ts"), *aggs)
+        agg = (records.select(*keys, "ts", "temp", (t - F.pmod(t, F.lit(slide_us))).alias("_ws"))
+               .groupBy(*keys, "_ws").agg(F.max("ts").alias("ts"), *aggs))
+        if size_us > slide_us:
+            agg = _join_panes(agg.filter(F.col("ts").isNotNull()), keys, size_us, slide_us)
         agg = agg.select(*keys, F.timestamp_micros("_ws").alias("window_start"),
                          F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
                          "ts", temp_max.alias("temp"))

@@ -99,6 +99,24 @@ def test_count_windows_do_not_depend_on_batches(spark, tmp_path, cuts):
     assert labels == {"count-window", "count-process"}
 
 
+def test_count_windows_cut_by_bucket_borders(spark, tmp_path):
+    """Small buckets change nothing, and no batch leaves tables in memory."""
+    rows = [r for r in feed_rows() if r[0] == "sensor"]
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = []
+    for size in ("1000", "7"):
+        spark.conf.set("eventide.rowsPerBucket", size)
+        try:
+            src, out, ck = (str(tmp_path / size / p) for p in ("in", "out", "ck"))
+            for stream in in_pieces(spark, src, rows, FEED, [101]):
+                windows.count_windows(stream, out, ck, group=3, available_now=True).awaitTermination()
+        finally:
+            spark.conf.unset("eventide.rowsPerBucket")
+        found.append(sorted(map(tuple, spark.read.parquet(out).select("branch", "partition", "offset", "out").collect())))
+    assert found[0] == found[1]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_a_batch_that_broke_off_is_repeated_whole(spark, tmp_path, monkeypatch):
     rows = [r for r in feed_rows() if r[0] == "sensor"]
     src, out, ck = (str(tmp_path / p) for p in ("in", "out", "ck"))

@@ -171,6 +171,17 @@ def span_model(docs: DataFrame) -> np.ndarray:
     return train(features(np.array([r["kind"] for r in rows]), patterns, np.array([r["size"] for r in rows])), belief, counts)
 
 
+def spans_of(text: str | None, weights: np.ndarray) -> list[dict]:
+    """Strict spans, and looser ones that the classifier takes for personal data, by kind and start."""
+    found = proposals(text or "")
+    loose = [p for p in found if not p[3]]
+    if loose:
+        x = features(np.array([p[0] for p in loose]), np.array([[int(v) for v in p[4]] for p in loose]), np.array([p[5] for p in loose]))
+        loose = [p for p, z in zip(loose, x @ weights) if z >= 0]
+    kept = sorted([p for p in found if p[3]] + loose)
+    return [{"kind": p[0], "start": p[1], "end": p[2], "strict": p[3]} for p in kept]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``_spans`` (kind, start, end, strict) to each document, in characters, by kind and start.
 
@@ -182,20 +193,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     weights = span_model(docs)
-    kind_type = "array<struct<kind:int,start:int,end:int,strict:boolean>>"
 
-    @F.pandas_udf(kind_type)
+    @F.pandas_udf("array<struct<kind:int,start:int,end:int,strict:boolean>>")
     def spans(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> list[dict]:
-            found = proposals(text or "")
-            loose = [p for p in found if not p[3]]
-            if loose:
-                x = features(np.array([p[0] for p in loose]), np.array([[int(v) for v in p[4]] for p in loose]), np.array([p[5] for p in loose]))
-                loose = [p for p, z in zip(loose, x @ weights) if z >= 0]
-            kept = sorted([p for p in found if p[3]] + loose)
-            return [{"kind": p[0], "start": p[1], "end": p[2], "strict": p[3]} for p in kept]
-
-        return pd.Series([of(text) for text in texts])
+        return pd.Series([spans_of(text, weights) for text in texts])
 
     return docs.withColumn("_spans", spans("text"))
 
@@ -211,12 +212,18 @@ def redacted(text: str | None, spans: list[dict]) -> str | None:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Replace personal data in ``text`` by its kind in angle brackets; other columns stay."""
+    """Replace personal data in ``text`` by its kind in angle brackets; other columns stay.
+
+    Spans are found and replaced in one function, so that a task needs one Python worker and not two.
+    """
+    ship_package(docs.sparkSession)
+    weights = span_model(docs)
+
     @F.pandas_udf("string")
-    def replaced(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([redacted(text, found) for text, found in zip(texts, spans)], dtype=object)
+    def replaced(texts: pd.Series) -> pd.Series:
+        return pd.Series([redacted(text, spans_of(text, weights)) for text in texts], dtype=object)
 
-    return find_personal_data(docs).withColumn("text", replaced("text", "_spans")).drop("_spans")
+    return docs.withColumn("text", replaced("text"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,6 +169,11 @@ def test_secrets_and_personal_data(spark):
     assert redacted == {0: "write <EMAIL> or <PHONE>", 1: people[1], 2: people[2], 3: "<CARD>; <IP> 1.2.3.400", 4: None}
 
 
+def test_redaction_needs_one_python_worker_a_task(spark):
+    plan = corpus_pipeline.redact(spark, table(spark, ["call me"]), "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_licenses(spark):
     stated = ["Licensed under the Apache License, Version 2.0.", "Under the MIT license", "CC BY-NC 4.0", "mit der Zeit", None]
     found = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in license_scan.scan_licenses(table(spark, stated)).collect()}
